@@ -35,3 +35,12 @@ def as_col(value: float | int | str | Column) -> Column:
 def one_decimal_text(x: Column) -> Column:
     """A number as text with exactly one decimal and no grouping (``3.0``, ``-2.0``)."""
     return F.format_string("%.1f", x + F.lit(0.0))
+
+
+def half_even(x: Column, places: int) -> Column:
+    """Round half to even at ``places``, treating binary near-ties as ties.
+
+    A double such as 62.575 is stored as 62.57499999...; it is first rounded
+    to 9 places so the decimal value the inputs describe is what gets rounded.
+    """
+    return F.bround(F.round(x, 9), places)
