@@ -357,3 +357,28 @@ def latest_tracking_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_row_per_key(load_star(spark, data_dir).raw("fct_shipment_event"), "event_id")
+
+
+# ------------------------------------------------------------------ ingest and action log
+
+def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the twelve raw tables into the workspace's raw tables; one status row each."""
+    from tidewater.sources.ingest import ingest_raw_tables as ingest
+
+    return ingest(spark, data_dir, workspace_for(spark, data_dir).table("raw"))
+
+
+def append_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action log after appending all action entries to a new, empty log."""
+    from tidewater.operators.action_log import LOG_COLUMNS, append_entries
+
+    run = workspace_for(spark, data_dir).run_dir("action_log")
+    entries = load_star(spark, data_dir).raw("action_entries")
+    out = append_entries(spark, entries, f"{run}/log", f"{run}/quarantine")
+    return out["log"].select(*LOG_COLUMNS)
+
+
+def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidewater.operators.action_log import audit_trail as trail
+
+    return trail(append_action_log(spark, data_dir))

@@ -6,7 +6,26 @@ makes a drifted source fail loudly instead of silently changing types.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+}
 
 SHIPMENT_COLUMNS = (
     "shipment_id string, po_number string, route_id string, carrier_id string, "
@@ -69,5 +88,14 @@ COPY_KEYS: dict[str, str] = {
 }
 
 
+def struct_of(columns: str) -> StructType:
+    """A schema from ``name type, ...`` text (the simple types above)."""
+    fields = []
+    for part in columns.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _TYPES[kind.lower()], True))
+    return StructType(fields)
+
+
 def schema_of(table: str) -> StructType:
-    return StructType.fromDDL(RAW_SCHEMAS[table])
+    return struct_of(RAW_SCHEMAS[table])
