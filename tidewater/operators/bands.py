@@ -20,7 +20,7 @@ HIGH_Q = 0.95
 
 def delay_band(star: Star, key: str = "route_id", column: str = "delay_days") -> DataFrame:
     x = F.col(column).cast("double")
-    return star.shipments.groupBy(key).agg(
+    return star.shipment_columns(key, column).groupBy(key).agg(
         F.count(x).alias("n"),
         F.avg(x).alias("mean"),
         F.percentile(x, F.lit(LOW_Q)).alias("p5"),
@@ -33,7 +33,7 @@ def delay_band_approx(
 ) -> DataFrame:
     """Approximate band: rank error at most 1/accuracy of the group size."""
     x = F.col(column).cast("double")
-    return star.shipments.groupBy(key).agg(
+    return star.shipment_columns(key, column).groupBy(key).agg(
         F.count(x).alias("n"),
         F.avg(x).alias("mean"),
         F.percentile_approx(x, [LOW_Q, HIGH_Q], accuracy).alias("_q"),

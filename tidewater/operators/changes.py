@@ -23,7 +23,7 @@ STATE_FIELDS = SHIPMENT_FIELDS + ["last_change_seq", "is_deleted"]
 
 def initial_state(snapshot: DataFrame) -> DataFrame:
     """Shipment table state from a snapshot: no change applied, nothing deleted."""
-    return one_row_per_key(snapshot, "shipment_id").select(
+    return one_row_per_key(snapshot.select(*SHIPMENT_FIELDS), "shipment_id").select(
         *SHIPMENT_FIELDS,
         F.lit(None).cast("bigint").alias("last_change_seq"),
         F.lit(False).alias("is_deleted"),

@@ -40,6 +40,11 @@ DEFAULT_SPEND_SHARE = 0.05
 DEFAULT_CARRIER_RELIABILITY = 0.88
 DEFAULT_BUFFER_DAYS = 10.0
 
+SHIPMENT_BASE_COLUMNS = (
+    "po_number", "route_id", "carrier_id", "transport_mode", "ship_date", "original_eta",
+    "revised_eta", "actual_delivery_date", "delay_days", "delay_reason", "shipment_status",
+)
+
 BASE_COLUMNS = (
     "shipment_id", "po_number", "vendor_id", "vendor_name", "material_id",
     "material_desc", "criticality", "safety_stock_days", "plant_id", "plant_name",
@@ -61,7 +66,7 @@ FEATURE_COLUMNS = (
 
 def base_matrix(star: Star) -> DataFrame:
     """Shipments left-joined to order, vendor, material, plant, route and carrier."""
-    s = star.shipments.alias("s")
+    s = star.shipment_columns(*SHIPMENT_BASE_COLUMNS).alias("s")
     o = star.orders.alias("o")
     v = star.vendors.alias("v")
     m = star.materials.alias("m")
@@ -141,7 +146,7 @@ def buffer_stock_col(safety_stock_days: Column) -> Column:
 
 def route_delay_stats(star: Star) -> DataFrame:
     """Per route (NULL route one group): count and sum of recorded delays."""
-    return star.shipments.groupBy("route_id").agg(
+    return star.shipment_columns("route_id", "delay_days").groupBy("route_id").agg(
         F.count("delay_days").alias("route_n"),
         F.sum("delay_days").alias("route_sum"),
     )
@@ -150,7 +155,7 @@ def route_delay_stats(star: Star) -> DataFrame:
 def _order_shipment_stats(star: Star) -> DataFrame:
     """Per order number: shipments, and count / sum / sum of squares of delays."""
     d = F.col("delay_days").cast("long")
-    return star.shipments.groupBy("po_number").agg(
+    return star.shipment_columns("po_number", "delay_days").groupBy("po_number").agg(
         F.count("*").alias("n_ship"),
         F.count(d).alias("n_delay"),
         F.sum(d).alias("sum_delay"),
@@ -181,15 +186,13 @@ def vendor_delay_stats(star: Star) -> DataFrame:
     )
 
 
-def overall_spend(star: Star) -> Column:
-    """Total order value over all shipment rows, as a scalar subquery."""
-    per_order = _order_shipment_stats(star).alias("a")
-    o = star.orders.select("po_number", "total_value").alias("o")
-    return (
-        per_order.join(o, F.col("a.po_number") == F.col("o.po_number"))
-        .select(money_sum(F.col("o.total_value").cast("decimal(38,6)") * F.col("a.n_ship")))
-        .scalar()
-    )
+def overall_spend(vendor_stats: DataFrame) -> Column:
+    """Total order value over all shipment rows, as a scalar subquery.
+
+    The vendor groups (NULL vendor included) cover every shipment row, so the
+    total is the sum of the vendor totals and reuses that aggregate.
+    """
+    return vendor_stats.select(money_sum("vendor_total_spend")).scalar()
 
 
 def _attach(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -241,7 +244,8 @@ def build_features(
         if leave_one_out
         else with_route_avg(base, route_delay_stats(star))
     )
-    vendored = _attach(routed, vendor_delay_stats(star), "vendor_id")
+    vendor_stats = vendor_delay_stats(star)
+    vendored = _attach(routed, vendor_stats, "vendor_id")
     month = ship_month_col(F.col("ship_date"), F.col("order_date"))
     feats = vendored.withColumns(
         {
@@ -257,7 +261,7 @@ def build_features(
             "expected_transit_duration": transit_days_col(
                 F.col("ship_date"), F.col("original_eta")
             ),
-            "overall_total_spend": overall_spend(star),
+            "overall_total_spend": overall_spend(vendor_stats),
             "carrier_reliability_for_route": carrier_reliability_col(
                 F.col("carrier_reliability_score")
             ),
@@ -285,7 +289,7 @@ def priority_inputs(star: Star) -> DataFrame:
     Days (recorded delay, NULL as 0), buffer stock and criticality score equal
     the feature table's values but need only the order and material joins.
     """
-    s = star.shipments.alias("s")
+    s = star.shipment_columns("po_number", "delay_days", "shipment_status", "delay_reason").alias("s")
     o = star.orders.select("po_number", "material_id", "total_value").alias("o")
     m = star.materials.select("material_id", "criticality", "safety_stock_days").alias("m")
     return (

@@ -21,7 +21,7 @@ SCORECARD_COLUMNS = (
 
 
 def vendor_scorecard(star: Star, name_filter: str | None = None) -> DataFrame:
-    per_order = star.shipments.groupBy("po_number").agg(
+    per_order = star.shipment_columns("po_number", "delay_days").groupBy("po_number").agg(
         F.count("*").alias("n_ship"),
         F.sum(F.coalesce(F.col("delay_days"), F.lit(0)).cast("long")).alias("sum_delay"),
     )

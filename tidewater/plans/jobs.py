@@ -62,7 +62,7 @@ def base_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = load_star(spark, data_dir).shipments
+    s = load_star(spark, data_dir).shipment_columns("delay_days")
     return s.select("shipment_id", features.delay_flag_col(F.col("delay_days")).alias("is_delayed"))
 
 
@@ -71,7 +71,7 @@ def vendor_otd(spark: SparkSession, data_dir: str) -> DataFrame:
     o = star.orders.select("po_number", "vendor_id").alias("o")
     v = star.vendors.select("vendor_id", "on_time_delivery_pct").alias("v")
     return (
-        star.shipments.alias("s")
+        star.shipment_columns("po_number").alias("s")
         .join(o, F.col("s.po_number") == F.col("o.po_number"), "left")
         .join(v, F.col("o.vendor_id") == F.col("v.vendor_id"), "left")
         .select("s.shipment_id", features.vendor_otd_col(F.col("v.on_time_delivery_pct")).alias("vendor_historical_otd"))
@@ -80,13 +80,13 @@ def vendor_otd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_avg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
-    s = star.shipments.select("shipment_id", "route_id")
+    s = star.shipment_columns("route_id")
     return features.with_route_avg(s, features.route_delay_stats(star)).select("shipment_id", "route_avg_delay")
 
 
 def route_avg_delay_loo(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
-    s = star.shipments.select("shipment_id", "route_id", "delay_days")
+    s = star.shipment_columns("route_id", "delay_days")
     return features.with_route_avg_loo(s, features.route_delay_stats(star)).select(
         "shipment_id", "route_avg_delay_loo"
     )
@@ -103,7 +103,7 @@ def seasonal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     o = star.orders.select("po_number", "order_date").alias("o")
     month = features.ship_month_col(F.col("s.ship_date"), F.col("o.order_date"))
     return (
-        star.shipments.alias("s")
+        star.shipment_columns("po_number", "ship_date").alias("s")
         .join(o, F.col("s.po_number") == F.col("o.po_number"), "left")
         .select("s.shipment_id", month.alias("ship_month"), features.seasonal_factor_col(month).alias("seasonal_risk_factor"))
     )
@@ -112,7 +112,7 @@ def seasonal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_delay_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
     o = star.orders.select("po_number", "vendor_id").alias("o")
-    s = star.shipments.alias("s").join(o, F.col("s.po_number") == F.col("o.po_number"), "left").select(
+    s = star.shipment_columns("po_number").alias("s").join(o, F.col("s.po_number") == F.col("o.po_number"), "left").select(
         "s.shipment_id", "o.vendor_id"
     )
     stats = features.vendor_delay_stats(star).select("vendor_id", "vendor_delay_std")
@@ -126,14 +126,14 @@ def order_age(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
     o = star.orders.select("po_number", "order_date").alias("o")
     return (
-        star.shipments.alias("s")
+        star.shipment_columns("po_number").alias("s")
         .join(o, F.col("s.po_number") == F.col("o.po_number"), "left")
         .select("s.shipment_id", features.order_age_col(F.col("o.order_date"), as_of_date(spark)).alias("days_since_order"))
     )
 
 
 def transit_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = load_star(spark, data_dir).shipments
+    s = load_star(spark, data_dir).shipment_columns("ship_date", "original_eta")
     return s.select(
         "shipment_id",
         features.transit_days_col(F.col("ship_date"), F.col("original_eta")).alias("expected_transit_duration"),
@@ -143,13 +143,13 @@ def transit_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
     o = star.orders.select("po_number", "vendor_id").alias("o")
-    s = star.shipments.alias("s").join(o, F.col("s.po_number") == F.col("o.po_number"), "left").select(
+    s = star.shipment_columns("po_number").alias("s").join(o, F.col("s.po_number") == F.col("o.po_number"), "left").select(
         "s.shipment_id", "o.vendor_id"
     )
     stats = features.vendor_delay_stats(star).select("vendor_id", "vendor_total_spend")
     return (
         features._attach(s, stats, "vendor_id")
-        .withColumn("overall_total_spend", features.overall_spend(star))
+        .withColumn("overall_total_spend", features.overall_spend(stats))
         .select(
             "shipment_id",
             "vendor_total_spend",
@@ -166,7 +166,7 @@ def carrier_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
     c = star.carriers.select("carrier_id", "reliability_score").alias("c")
     return (
-        star.shipments.alias("s")
+        star.shipment_columns("carrier_id").alias("s")
         .join(c, F.col("s.carrier_id") == F.col("c.carrier_id"), "left")
         .select("s.shipment_id", features.carrier_reliability_col(F.col("c.reliability_score")).alias("carrier_reliability_for_route"))
     )
@@ -224,7 +224,7 @@ def action_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = load_star(spark, data_dir).shipments
+    s = load_star(spark, data_dir).shipment_columns()
     return s.select("shipment_id", decisions.recommendation_id_col(F.col("shipment_id")).alias("recommendation_id"))
 
 
@@ -234,7 +234,7 @@ def recommendation_text(spark: SparkSession, data_dir: str) -> DataFrame:
     v = star.vendors.select("vendor_id", "vendor_name").alias("v")
     m = star.materials.select("material_id", "material_desc").alias("m")
     j = (
-        star.shipments.alias("s")
+        star.shipment_columns("po_number", "delay_days").alias("s")
         .join(o, F.col("s.po_number") == F.col("o.po_number"), "left")
         .join(v, F.col("o.vendor_id") == F.col("v.vendor_id"), "left")
         .join(m, F.col("o.material_id") == F.col("m.material_id"), "left")
@@ -333,7 +333,7 @@ def vendor_baseline_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ shipments over time
 
 def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _hash_split(load_star(spark, data_dir).shipments.select("shipment_id"))
+    return _hash_split(load_star(spark, data_dir).shipment_columns())
 
 
 def upsert_shipment_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` where equal keys mark exact copies."""
-    return df.dropDuplicates([key])
+def one_row_per_key(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``key`` where rows with equal keys are exact copies.
+
+    Copies are equal in every column, so a plain DISTINCT over the key and
+    the wanted columns keeps exactly one row per key. DISTINCT runs as a
+    hash aggregate (partial map-side, then per key), reads only the wanted
+    columns, and needs no sort, unlike a keyed first-row pick over text.
+    """
+    if columns is not None:
+        df = df.select(key, *[c for c in columns if c != key])
+    return df.distinct()
 
 
 @dataclass
@@ -40,11 +48,20 @@ class Star:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
-    def table(self, name: str) -> DataFrame:
-        """The table with exact copies removed (master tables are already unique)."""
+    def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        """The table with exact copies removed (master tables are already unique).
+
+        ``columns`` limits the result to the key and those columns, read and
+        deduplicated without the others.
+        """
         df = self.raw(name)
         key = COPY_KEYS.get(name)
-        return one_row_per_key(df, key) if key else df
+        if key:
+            return one_row_per_key(df, key, columns)
+        return df if columns is None else df.select(*columns)
+
+    def shipment_columns(self, *columns: str) -> DataFrame:
+        return self.table("fct_shipment", list(columns))
 
     @property
     def shipments(self) -> DataFrame:
