@@ -48,6 +48,8 @@ CASES = [
     ("hash_split", ["shipment_id"]),
     ("upsert_shipment_changes", ["shipment_id"]),
     ("latest_tracking_event", ["shipment_id"]),
+    ("goods_receipt_reconciliation", ["po_number"]),
+    ("carrier_performance", ["carrier_id"]),
 ]
 
 SQL_NAME = {"shipment_features": "SHIPMENT_FEATURES_SQL"}

@@ -382,3 +382,17 @@ def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidewater.operators.action_log import audit_trail as trail
 
     return trail(append_action_log(spark, data_dir))
+
+
+# ------------------------------------------------------------------ receipts and carriers
+
+def goods_receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidewater.operators.receipts import receipt_reconciliation
+
+    return receipt_reconciliation(load_star(spark, data_dir))
+
+
+def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidewater.operators.receipts import carrier_performance as perf
+
+    return perf(load_star(spark, data_dir))

@@ -464,3 +464,44 @@ SELECT *, rank() OVER (ORDER BY executed_at DESC NULLS LAST) AS trail_position F
 EVENT_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM fct_shipment_event"
 
 BUILD_SHIPMENT_FEATURES_SQL = SHIPMENT_FEATURES_SQL
+
+GOODS_RECEIPT_RECONCILIATION_SQL = """
+WITH o AS (SELECT DISTINCT * FROM fct_purchase_order),
+g AS (SELECT DISTINCT * FROM fct_goods_receipt),
+r AS (
+  SELECT po_number, count(*) AS receipts, sum(quantity_received) AS received_qty,
+    sum(quantity_rejected) AS rejected_qty, min(receipt_date) AS first_receipt, max(receipt_date) AS last_receipt
+  FROM g GROUP BY po_number
+)
+SELECT o.po_number, o.vendor_id, o.quantity AS ordered_qty, coalesce(r.receipts, 0) AS receipts,
+  coalesce(r.received_qty, 0.0) AS received_qty, coalesce(r.rejected_qty, 0.0) AS rejected_qty,
+  coalesce(r.received_qty, 0.0) / nullif(o.quantity, 0) AS fill_rate,
+  r.rejected_qty / nullif(r.received_qty, 0) AS reject_rate,
+  r.first_receipt, r.last_receipt, date_diff('day', o.delivery_date, r.last_receipt) AS days_after_due
+FROM o LEFT JOIN r ON r.po_number = o.po_number
+"""
+
+CARRIER_PERFORMANCE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fct_shipment),
+e AS (SELECT DISTINCT * FROM fct_shipment_event),
+sp AS (
+  SELECT carrier_id, count(*) AS shipments, count(delay_days) AS with_delay,
+    count(*) FILTER (WHERE delay_days > 0) AS late, avg(delay_days) AS avg_delay_days,
+    quantile_cont(CAST(delay_days AS DOUBLE), 0.95) AS p95_delay_days
+  FROM s GROUP BY carrier_id
+),
+ep AS (
+  SELECT carrier_id, count(*) AS events,
+    count(*) FILTER (WHERE event_type = 'EXCEPTION') AS exceptions,
+    count(*) FILTER (WHERE event_type = 'CUSTOMS_HOLD') AS customs_holds,
+    avg(epoch(received_at) - epoch(event_ts)) / 3600.0 AS avg_feed_lag_hours,
+    count(*) FILTER (WHERE (epoch(received_at) - epoch(event_ts)) / 3600.0 > 24) AS late_reports
+  FROM e GROUP BY carrier_id
+)
+SELECT c.carrier_id, c.carrier_name, c.transit_mode, c.reliability_score,
+  coalesce(sp.shipments, 0) AS shipments, CAST(sp.late AS DOUBLE) / nullif(sp.with_delay, 0) AS late_share,
+  sp.avg_delay_days, sp.p95_delay_days, coalesce(ep.events, 0) AS events,
+  coalesce(ep.exceptions, 0) AS exceptions, coalesce(ep.customs_holds, 0) AS customs_holds,
+  ep.avg_feed_lag_hours, coalesce(ep.late_reports, 0) AS late_reports
+FROM dim_carrier c LEFT JOIN sp ON sp.carrier_id = c.carrier_id LEFT JOIN ep ON ep.carrier_id = c.carrier_id
+"""
