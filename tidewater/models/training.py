@@ -128,7 +128,10 @@ def param_search(
     trials = trials or sample_trials(seed=seed)
 
     def run(t: Trial) -> dict:
-        m = classifier(rounds, t.learning_rate, t.max_depth, t.min_rows, seed).fit(train)
+        # Trials are short: a lost task recomputes from the persisted train rows, so
+        # the periodic checkpoint of boosting state is skipped here.
+        est = classifier(rounds, t.learning_rate, t.max_depth, t.min_rows, seed).setCheckpointInterval(-1)
+        m = est.fit(train)
         auc = test_auc(m, test)
         return {
             "trial": t.trial, "learning_rate": t.learning_rate, "max_depth": t.max_depth,

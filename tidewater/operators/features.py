@@ -67,7 +67,9 @@ FEATURE_COLUMNS = (
 def base_matrix(star: Star) -> DataFrame:
     """Shipments left-joined to order, vendor, material, plant, route and carrier."""
     s = star.shipment_columns(*SHIPMENT_BASE_COLUMNS).alias("s")
-    o = star.orders.alias("o")
+    o = star.order_columns(
+        "vendor_id", "material_id", "plant_id", "order_date", "quantity", "unit_price", "total_value", "currency"
+    ).alias("o")
     v = star.vendors.alias("v")
     m = star.materials.alias("m")
     p = star.plants.alias("p")
@@ -170,7 +172,7 @@ def vendor_delay_stats(star: Star) -> DataFrame:
     carries one row per order rather than one per shipment.
     """
     per_order = _order_shipment_stats(star).alias("a")
-    o = star.orders.select("po_number", "vendor_id", "total_value").alias("o")
+    o = star.order_columns("po_number", "vendor_id", "total_value").alias("o")
     keyed = per_order.join(o, F.col("a.po_number") == F.col("o.po_number"), "left")
     n = F.sum("n_delay")
     sx = F.sum("sum_delay")
@@ -290,7 +292,7 @@ def priority_inputs(star: Star) -> DataFrame:
     the feature table's values but need only the order and material joins.
     """
     s = star.shipment_columns("po_number", "delay_days", "shipment_status", "delay_reason").alias("s")
-    o = star.orders.select("po_number", "material_id", "total_value").alias("o")
+    o = star.order_columns("po_number", "material_id", "total_value").alias("o")
     m = star.materials.select("material_id", "criticality", "safety_stock_days").alias("m")
     return (
         s.join(o, F.col("s.po_number") == F.col("o.po_number"), "left")

@@ -23,7 +23,7 @@ def receipt_reconciliation(star: Star) -> DataFrame:
         F.min("receipt_date").alias("first_receipt"),
         F.max("receipt_date").alias("last_receipt"),
     )
-    o = star.orders.select("po_number", "vendor_id", "quantity", "delivery_date")
+    o = star.order_columns("po_number", "vendor_id", "quantity", "delivery_date")
     j = o.join(per_order, "po_number", "left")
     received = F.coalesce(F.col("received_qty"), F.lit(0.0))
     return j.select(

@@ -73,12 +73,15 @@ def morning_risk_scan(star: Star, k: int = 6) -> DataFrame:
             lambda x: x["row"],
         )
     ).scalar()
-    one = star.spark.range(1)
+    # Each scalar subquery is referenced once; the struct is expanded afterwards.
+    one = star.spark.range(1).select(
+        totals.alias("t"), value.alias("total_value_at_risk_usd"), top_list.alias("top_delayed_shipments")
+    )
     return one.select(
-        totals["n"].alias("total_shipments_at_risk"),
-        value.alias("total_value_at_risk_usd"),
-        totals["as_written"].alias("value_at_risk_as_written"),
-        totals["critical"].alias("critical_count"),
-        totals["high"].alias("high_count"),
-        top_list.alias("top_delayed_shipments"),
+        F.col("t.n").alias("total_shipments_at_risk"),
+        "total_value_at_risk_usd",
+        F.col("t.as_written").alias("value_at_risk_as_written"),
+        F.col("t.critical").alias("critical_count"),
+        F.col("t.high").alias("high_count"),
+        "top_delayed_shipments",
     )

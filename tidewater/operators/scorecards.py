@@ -25,7 +25,7 @@ def vendor_scorecard(star: Star, name_filter: str | None = None) -> DataFrame:
         F.count("*").alias("n_ship"),
         F.sum(F.coalesce(F.col("delay_days"), F.lit(0)).cast("long")).alias("sum_delay"),
     )
-    o = star.orders.select("po_number", "vendor_id", "total_value").alias("o")
+    o = star.order_columns("po_number", "vendor_id", "total_value").alias("o")
     pairs = F.coalesce(F.col("a.n_ship"), F.lit(0)).cast("long")
     pairs = F.when(pairs == 0, F.lit(1).cast("long")).otherwise(pairs)
     by_vendor = (

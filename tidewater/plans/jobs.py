@@ -68,7 +68,7 @@ def delay_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_otd(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
-    o = star.orders.select("po_number", "vendor_id").alias("o")
+    o = star.order_columns("po_number", "vendor_id").alias("o")
     v = star.vendors.select("vendor_id", "on_time_delivery_pct").alias("v")
     return (
         star.shipment_columns("po_number").alias("s")
@@ -100,7 +100,7 @@ def criticality_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
-    o = star.orders.select("po_number", "order_date").alias("o")
+    o = star.order_columns("po_number", "order_date").alias("o")
     month = features.ship_month_col(F.col("s.ship_date"), F.col("o.order_date"))
     return (
         star.shipment_columns("po_number", "ship_date").alias("s")
@@ -111,7 +111,7 @@ def seasonal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_delay_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
-    o = star.orders.select("po_number", "vendor_id").alias("o")
+    o = star.order_columns("po_number", "vendor_id").alias("o")
     s = star.shipment_columns("po_number").alias("s").join(o, F.col("s.po_number") == F.col("o.po_number"), "left").select(
         "s.shipment_id", "o.vendor_id"
     )
@@ -124,7 +124,7 @@ def vendor_delay_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_age(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
-    o = star.orders.select("po_number", "order_date").alias("o")
+    o = star.order_columns("po_number", "order_date").alias("o")
     return (
         star.shipment_columns("po_number").alias("s")
         .join(o, F.col("s.po_number") == F.col("o.po_number"), "left")
@@ -142,7 +142,7 @@ def transit_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
-    o = star.orders.select("po_number", "vendor_id").alias("o")
+    o = star.order_columns("po_number", "vendor_id").alias("o")
     s = star.shipment_columns("po_number").alias("s").join(o, F.col("s.po_number") == F.col("o.po_number"), "left").select(
         "s.shipment_id", "o.vendor_id"
     )
@@ -230,7 +230,7 @@ def recommendation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_text(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
-    o = star.orders.select("po_number", "vendor_id", "material_id").alias("o")
+    o = star.order_columns("po_number", "vendor_id", "material_id").alias("o")
     v = star.vendors.select("vendor_id", "vendor_name").alias("v")
     m = star.materials.select("material_id", "material_desc").alias("m")
     j = (

@@ -63,6 +63,9 @@ class Star:
     def shipment_columns(self, *columns: str) -> DataFrame:
         return self.table("fct_shipment", list(columns))
 
+    def order_columns(self, *columns: str) -> DataFrame:
+        return self.table("fct_purchase_order", list(columns))
+
     @property
     def shipments(self) -> DataFrame:
         return self.table("fct_shipment")
