@@ -7,13 +7,17 @@ models and stream progress go under a workspace root given by the caller.
 
 from __future__ import annotations
 
+import logging
 import os
 import re
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings that matter for the plans in this package: AQE re-plans joins and
 # splits skewed partitions (one blanket order carries a tenth of all
 # shipments), and UTC keeps dates and timestamps stable across hosts.
@@ -26,8 +30,8 @@ RECOMMENDED_CONF = {
 }
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``)."""
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``), if set."""
     path = spark.sparkContext.getCheckpointDir()
     if path:
         return path
@@ -35,31 +39,38 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir() or conf
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-    )
+    return None
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once and cut its lineage in the shared checkpoint folder.
 
-    Used where one expensive intermediate feeds several branches of a plan, so
-    it is computed once and a lost executor does not recompute the whole job.
+    Used where one intermediate feeds several branches of a plan, so it is
+    computed once and a lost executor does not recompute the whole job. Without
+    a checkpoint folder the rows are persisted (memory, then disk) instead.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    log.warning("spark.checkpoint.dir is not set; persisting instead of checkpointing")
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def workspace_root(spark: SparkSession) -> str:
     """Root folder for tables, models and stream progress of this session.
 
     ``tidewater.workspace`` wins; otherwise a ``tidewater`` folder beside the
-    checkpoint folder is used, so everything lands on shared storage.
+    checkpoint folder, else inside the session's warehouse folder, so
+    everything lands on storage the cluster shares.
     """
     root = spark.conf.get("tidewater.workspace", None)
     if root:
         return root.rstrip("/")
-    return os.path.join(os.path.dirname(checkpoint_dir(spark).rstrip("/")), "tidewater")
+    ckpt = checkpoint_dir(spark)
+    if ckpt:
+        return os.path.join(os.path.dirname(ckpt.rstrip("/")), "tidewater")
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "tidewater")
 
 
 @dataclass(frozen=True)

@@ -365,7 +365,7 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the twelve raw tables into the workspace's raw tables; one status row each."""
     from tidewater.sources.ingest import ingest_raw_tables as ingest
 
-    return ingest(spark, data_dir, workspace_for(spark, data_dir).table("raw"))
+    return ingest(spark, data_dir, workspace_for(spark, data_dir).table("raw"), database="procurement_raw")
 
 
 def append_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
