@@ -193,10 +193,15 @@ def train(
     train_rows = fit_layout(frame.filter(F.col("split") == "train"), n).persist()
     test_rows = frame.filter(F.col("split") == "test").persist()
     try:
-        trials = param_search(train_rows, test_rows, parallelism=search_parallelism, seed=seed)
-        best = next(t for t in trials if t["best"])
-        clf = classifier(FINAL_ROUNDS, best["learning_rate"], best["max_depth"], best["min_rows"], seed).fit(train_rows)
-        reg = regressor(seed=seed).fit(train_rows)
+        # The regressor does not depend on the search: fit it alongside.
+        with ThreadPoolExecutor(max_workers=1) as side:
+            reg_future = side.submit(regressor(seed=seed).fit, train_rows)
+            trials = param_search(train_rows, test_rows, parallelism=search_parallelism, seed=seed)
+            best = next(t for t in trials if t["best"])
+            clf = classifier(FINAL_ROUNDS, best["learning_rate"], best["max_depth"], best["min_rows"], seed).fit(
+                train_rows
+            )
+            reg = reg_future.result()
         models = DelayModels(clf, reg, f"{model_dir}/classifier")
         save_models(models, model_dir)
         auc = test_auc(clf, test_rows)
