@@ -85,3 +85,24 @@ def test_change_feed_order_does_not_matter(spark):
     want = {"S1": 7, "S3": 5}
     assert {r.shipment_id: r.delay_days for r in whole.collect()} == want
     assert {r.shipment_id: r.delay_days for r in split.collect()} == want
+
+
+def test_log_table_default_status(spark, scratch):
+    from tidewater.operators.action_log import create_log, read_log
+
+    create_log(spark, f"{scratch}/log", table_name="action_log_default_test")
+    spark.sql(
+        "INSERT INTO action_log_default_test (action_id, shipment_id, executed_at) "
+        "VALUES ('A9', 'S1', TIMESTAMP '2026-01-01 00:00:00')"
+    )
+    row = read_log(spark, f"{scratch}/log").filter("action_id = 'A9'").first()
+    assert row.status == "EXECUTED"
+
+
+def test_cluster_conf_sizes_partitions():
+    from tidewater.config import cluster_conf
+
+    big = cluster_conf(100 * 1024**4, executor_cores=8, executors=1000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = cluster_conf(10 * 1024**2, executor_cores=4, executors=2)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16

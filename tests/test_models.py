@@ -67,3 +67,14 @@ def test_request_scoring(spark, sf001, trained):
     rec = out.filter(F.col("action") == "recommend")
     assert rec.filter(F.col("priority").isNull()).count() == 0
     assert rec.filter(F.abs(F.col("buffer_remaining") + F.col("predicted_delay_days")) < 0).count() == 0
+
+
+def test_scores_do_not_depend_on_partitioning(spark, sf001, trained):
+    models = modeling.saved_models(spark, sf001)
+    feats = modeling.feature_table(spark, sf001)
+    one = modeling.score(models, feats.coalesce(1)).select("shipment_id", "probability", "days_raw")
+    many = modeling.score(models, feats.repartition(7)).select("shipment_id", "probability", "days_raw")
+    diff = one.alias("a").join(many.alias("b"), "shipment_id").filter(
+        (F.col("a.probability") != F.col("b.probability")) | (F.col("a.days_raw") != F.col("b.days_raw"))
+    )
+    assert diff.count() == 0

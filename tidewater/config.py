@@ -29,6 +29,33 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, executor_cores: int, executors: int) -> dict[str, str]:
+    """Settings sized for a data set of ``input_bytes`` on the given cluster.
+
+    The initial shuffle partition count gives about 256 MB per partition of
+    input (AQE coalesces small ones at run time), and never fewer than two
+    waves of tasks; file splits are 256 MB; a partition counts as skewed at
+    4x the median and 512 MB, so the blanket order's join partition is split;
+    AQE may broadcast a join side it measured under 64 MB; streaming state is
+    kept in RocksDB so large dedup state spills to local disk.
+    """
+    slots = max(1, executor_cores * executors)
+    partitions = max(2 * slots, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder of the session (``spark.checkpoint.dir``), if set."""
