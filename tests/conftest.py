@@ -41,10 +41,26 @@ def sf001():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck001(sf001):
+def duck_over(folder: str):
+    """A DuckDB connection with one view per raw table of the folder."""
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for t in RAW_TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck001(sf001):
+    return duck_over(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd():
+    """The small tables with nulls, exact copies and repeated keys."""
+    return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duck_over(odd)

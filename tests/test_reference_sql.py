@@ -1,4 +1,5 @@
-"""Every report job agrees with its reference SQL run by DuckDB at sf0.01."""
+"""Every report job agrees with its reference SQL run by DuckDB, at sf0.01 and on
+the small tables with nulls, copies and repeated keys."""
 
 import pytest
 
@@ -62,3 +63,12 @@ def test_job_matches_reference_sql(spark, sf001, duck001, name, key):
     duck = duck001.sql(sql)
     assert [c.lower() for c in duck.columns] == df.columns
     assert_same(df.collect(), duck.fetchall(), df.columns, key)
+
+
+@pytest.mark.parametrize("name,key", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, name, key):
+    df = getattr(jobs, name)(spark, odd)
+    sql = getattr(ref, SQL_NAME.get(name, name.upper() + "_SQL"))
+    duck = duck_odd.sql(sql)
+    assert [c.lower() for c in duck.columns] == df.columns
+    assert_same(df.collect(), duck.fetchall(), df.columns, key)
