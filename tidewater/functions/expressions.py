@@ -44,3 +44,8 @@ def half_even(x: Column, places: int) -> Column:
     to 9 places so the decimal value the inputs describe is what gets rounded.
     """
     return F.bround(F.round(x, 9), places)
+
+
+def half_even_sql(x: str, places: int) -> str:
+    """SQL text of :func:`half_even` for an expression given as SQL text."""
+    return f"bround(round({x}, 9), {places})"

@@ -1,4 +1,4 @@
-"""SQL functions for single-key calls, returning JSON text.
+"""SQL functions for single-key calls and single what-if projections, returning JSON text.
 
 The views behind them are the all-keys operators (lazy DataFrames), so a
 point call runs the same logic as the batch reports; a key filter on a view
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tidewater.operators import lookups, risk, scorecards
+from tidewater.operators import lookups, risk, scenarios, scorecards
 from tidewater.sources.star import load_star
 
 VIEWS = {
@@ -59,6 +59,7 @@ FUNCTIONS = {
     "get_shipment_analysis": GET_SHIPMENT_ANALYSIS,
     "get_morning_risk_scan": GET_MORNING_RISK_SCAN,
     "compare_vendor_performance": COMPARE_VENDOR_PERFORMANCE,
+    "simulate_whatif_scenario": scenarios.whatif_function_sql(),
 }
 
 
