@@ -64,6 +64,24 @@ def test_ingest_statuses(spark, scratch):
         ingest_raw_tables(spark, src + "-missing", f"{scratch}/raw", tables=("dim_plant",))
 
 
+def test_ingest_csv_sources(spark, scratch):
+    import os
+
+    src = f"{scratch}/csv"
+    os.makedirs(f"{src}/dim_carrier.csv")
+    # Made-up export: mixed-case header, one unreadable score, one blank score.
+    with open(f"{src}/dim_carrier.csv/part-0.csv", "w") as fh:
+        fh.write(" Carrier_ID ,Carrier_Name,Reliability_Score,Transit_Mode\n")
+        fh.write("CAR-1,Swift,0.91,AIR\nCAR-2,Slow,not-a-number,SEA\nCAR-3,Blank,,RAIL\n")
+    status = ingest_raw_tables(spark, src, f"{scratch}/raw", tables=("dim_carrier",), fmt="csv").collect()
+    assert [(r.status, r.row_count) for r in status] == [("SUCCESS", 3)]
+    written = {r.carrier_id: r for r in spark.read.parquet(f"{scratch}/raw/dim_carrier").collect()}
+    assert written["CAR-1"].reliability_score == 0.91 and written["CAR-1"].transit_mode == "AIR"
+    assert written["CAR-2"].reliability_score is None and written["CAR-2"].transit_mode == "SEA"
+    assert written["CAR-3"].reliability_score is None
+    assert written["CAR-1"]._source_file.endswith("part-0.csv")
+
+
 def change(seq, kind, sid, delay=1):
     row = shipment(sid, "PO-1", delay=delay) if kind == "UPSERT" else (sid,) + (None,) * 12
     return (seq, kind, *row[:-1], T(2027, 1, 2))
