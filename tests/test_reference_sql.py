@@ -51,6 +51,7 @@ CASES = [
     ("latest_tracking_event", ["shipment_id"]),
     ("goods_receipt_reconciliation", ["po_number"]),
     ("carrier_performance", ["carrier_id"]),
+    ("delivery_lead_time_by_lane", ["origin_port", "destination_plant"]),
 ]
 
 SQL_NAME = {"shipment_features": "SHIPMENT_FEATURES_SQL"}

@@ -396,3 +396,10 @@ def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidewater.operators.receipts import carrier_performance as perf
 
     return perf(load_star(spark, data_dir))
+
+
+def delivery_lead_time_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin port and plant: planned and actual transit, percentiles, slip and late share."""
+    from tidewater.operators.lanes import lead_time_by_lane
+
+    return lead_time_by_lane(load_star(spark, data_dir))

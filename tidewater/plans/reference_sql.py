@@ -505,3 +505,22 @@ SELECT c.carrier_id, c.carrier_name, c.transit_mode, c.reliability_score,
   ep.avg_feed_lag_hours, coalesce(ep.late_reports, 0) AS late_reports
 FROM dim_carrier c LEFT JOIN sp ON sp.carrier_id = c.carrier_id LEFT JOIN ep ON ep.carrier_id = c.carrier_id
 """
+
+
+DELIVERY_LEAD_TIME_BY_LANE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fct_shipment),
+j AS (
+  SELECT r.origin_port, r.destination_plant,
+         date_diff('day', s.ship_date, s.original_eta) AS planned,
+         date_diff('day', s.ship_date, s.actual_delivery_date) AS actual,
+         date_diff('day', s.original_eta, s.actual_delivery_date) AS slip
+  FROM s LEFT JOIN dim_shipping_route r ON s.route_id = r.route_id
+)
+SELECT origin_port, destination_plant, count(*) AS shipments, count(actual) AS delivered,
+       avg(planned) AS planned_transit_mean, avg(actual) AS actual_transit_mean,
+       quantile_cont(CAST(actual AS DOUBLE), 0.5) AS actual_transit_p50,
+       quantile_cont(CAST(actual AS DOUBLE), 0.9) AS actual_transit_p90,
+       avg(slip) AS mean_slip_days,
+       count_if(slip > 0) / nullif(count(slip), 0) AS late_share
+FROM j GROUP BY origin_port, destination_plant
+"""
