@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from tidewater.config import workspace_for
 from tidewater.functions.expressions import half_even
 from tidewater.models import attributions as shap
+from tidewater.models import drift
 from tidewater.models import training
 from tidewater.operators import decisions, scenarios
 from tidewater.operators.features import MODEL_INPUTS, build_features
@@ -178,6 +179,14 @@ def scored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of ship date: input means and score distribution against the training rows."""
+    from tidewater.operators.splits import hash_split
+
+    scored = score(saved_models(spark, data_dir), hash_split(feature_table(spark, data_dir)))
+    return drift.drift_by_month(scored)
+
+
 def score_delay_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delay_predictions table (feature and base columns kept) and return the scores."""
     path = workspace_for(spark, data_dir).table("delay_predictions")
