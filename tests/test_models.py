@@ -78,3 +78,29 @@ def test_scores_do_not_depend_on_partitioning(spark, sf001, trained):
         (F.col("a.probability") != F.col("b.probability")) | (F.col("a.days_raw") != F.col("b.days_raw"))
     )
     assert diff.count() == 0
+
+
+def test_loaded_models_follow_each_save(spark):
+    import tempfile
+
+    from pyspark.ml.linalg import Vectors
+
+    from tidewater.models import training
+
+    folder = tempfile.mkdtemp(prefix="run-models-", dir="/tmp")
+    # Made-up training rows: one input that separates the classes.
+    rows = [(Vectors.dense([float(i)]), float(i > 5), float(i)) for i in range(12)]
+    df = spark.createDataFrame(rows, ["features", "label", "delay_label"])
+    assert training.saved_models_if_any(spark, folder) is None
+
+    def save(rounds):
+        clf = training.classifier(rounds, 0.1, 2, 1).fit(df)
+        reg = training.regressor(rounds=rounds).fit(df)
+        training.save_models(training.DelayModels(clf, reg), folder)
+
+    save(2)
+    first = training.saved_models_if_any(spark, folder)
+    assert training.saved_models_if_any(spark, folder) is first
+    save(3)
+    second = training.saved_models_if_any(spark, folder)
+    assert second is not first and second.classifier.getNumTrees == 3

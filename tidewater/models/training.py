@@ -169,6 +169,42 @@ def load_models(model_dir: str) -> DelayModels:
     )
 
 
+def model_stamp(spark: SparkSession, model_path: str) -> str | None:
+    """The uid and save time of a saved model, from its metadata; None when absent.
+
+    A new save of the same folder gets a new stamp, so the stamp tells whether
+    a model held in memory is still the saved one.
+    """
+    try:
+        rows = spark.read.json(f"{model_path}/metadata").select("uid", "timestamp").collect()
+    except Exception:
+        return None
+    return f"{rows[0]['uid']}@{rows[0]['timestamp']}" if len(rows) == 1 else None
+
+
+# Models loaded in this process, by folder: (stamps of both models, models).
+_LOADED: dict[str, tuple[tuple[str, str], DelayModels]] = {}
+
+
+def saved_models_if_any(spark: SparkSession, model_dir: str) -> DelayModels | None:
+    """The saved models of ``model_dir``, loaded once per save; None when not saved.
+
+    Only the two small metadata files are read per call; the trees are loaded
+    again only when a model was saved anew.
+    """
+    stamps = (model_stamp(spark, f"{model_dir}/classifier"), model_stamp(spark, f"{model_dir}/regressor"))
+    if None in stamps:
+        return None
+    held = _LOADED.get(model_dir)
+    if held is not None and held[0] == stamps:
+        return held[1]
+    if not models_exist(spark, model_dir):
+        return None
+    models = load_models(model_dir)
+    _LOADED[model_dir] = (stamps, models)
+    return models
+
+
 def models_exist(spark: SparkSession, model_dir: str) -> bool:
     try:
         spark.read.parquet(f"{model_dir}/regressor/data").limit(1).collect()

@@ -69,9 +69,11 @@ def train_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_models(spark: SparkSession, data_dir: str) -> training.DelayModels:
     d = _model_dir(spark, data_dir)
-    if not training.models_exist(spark, d):
+    models = training.saved_models_if_any(spark, d)
+    if models is None:
         train_delay_models(spark, data_dir).collect()
-    return training.load_models(d)
+        models = training.saved_models_if_any(spark, d)
+    return models
 
 
 def model_param_search(spark: SparkSession, data_dir: str) -> DataFrame:
