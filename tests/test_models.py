@@ -104,3 +104,55 @@ def test_loaded_models_follow_each_save(spark):
     save(3)
     second = training.saved_models_if_any(spark, folder)
     assert second is not first and second.classifier.getNumTrees == 3
+
+
+def test_dispatch_answers_every_request_by_action(spark, sf001, trained):
+    import json
+
+    from tidewater.operators import scenarios
+    from tidewater.sources.star import load_star
+
+    # Made-up requests covering every action, bad params and an unknown action.
+    feats = json.dumps({"vendor_historical_otd": 0.7, "route_avg_delay": 4.0, "days_since_order": 30.0})
+    rows = [
+        ("S1", "simulate", json.dumps({"scenario": "dual_source", "split_pct": 40})),
+        ("S2", None, None),
+        ("S3", "simulate", json.dumps({"scenario": "route_optimization"})),
+        ("S4", "simulate", "{not json"),
+        ("P1", "predict", feats),
+        ("R1", "recommend", json.dumps({"route_avg_delay": 9.0, "buffer_stock": 2.0, "material_criticality_score": 3.0})),
+        ("P2", "predict", "{not json"),
+        ("K1", "kpis", None),
+        ("X1", "reroute", "{}"),
+    ]
+    requests = spark.createDataFrame(
+        [(r, a, p, None) for r, a, p in rows], "request_id string, action string, params string, submitted_at timestamp"
+    )
+    star = load_star(spark, sf001)
+    models = modeling.saved_models(spark, sf001)
+    kpis = scenarios.baseline_kpis(star)
+    out = {r.request_id: r for r in modeling.dispatch(spark, requests, models, kpis).collect()}
+    assert sorted(out) == sorted(r for r, _, _ in rows)
+    res = {k: json.loads(v.result) for k, v in out.items()}
+
+    bands = {}
+    for r in scenarios.run_whatif(requests).collect():
+        if r.error is None:
+            # JSON leaves out the NULL p5 / p95 of point values.
+            band = {"mean": r.mean, "p5": r.p5, "p95": r.p95}
+            bands.setdefault(r.request_id, {})[r.metric] = {k: v for k, v in band.items() if v is not None}
+    assert res["S1"] == {"scenario": "dual_source", "results": bands["S1"]}
+    assert res["S2"]["scenario"] == "carrier_switch" and res["S2"]["results"] == bands["S2"]
+    assert res["S3"] == {"error": "Unknown scenario: route_optimization"}
+    assert res["S4"] == {"error": "invalid params"}
+
+    scored = {r.request_id: r for r in modeling.score_requests(models, requests).collect()}
+    for rid in ("P1", "R1"):
+        assert res[rid]["delay_probability"] == scored[rid].delay_probability
+        assert res[rid]["predicted_delay_days"] == scored[rid].predicted_delay_days
+    assert "priority" not in res["P1"] and res["R1"]["priority"] == scored["R1"].priority
+    assert res["P2"] == {"error": "invalid params"}
+
+    k = kpis.first()
+    assert res["K1"]["shipments"] == k.shipments and res["K1"]["at_risk_count"] == k.at_risk_count
+    assert res["X1"] == {"error": "Unknown action: reroute"}
