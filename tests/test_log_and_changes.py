@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import D, T, shipment, write_star
+from tidewater.config import read_current
 from tidewater.operators.action_log import LOG_SCHEMA, append_entries, audit_trail
 from tidewater.operators.changes import apply_changes, current_shipments, initial_state
 from tidewater.sources.ingest import IngestFailed, ingest_raw_tables
@@ -54,7 +55,7 @@ def test_ingest_statuses(spark, scratch):
     ).collect()}
     assert status["dim_plant"].status == "SUCCESS" and status["dim_plant"].row_count == 1
     assert status["dim_carrier"].status == "EMPTY" and status["dim_carrier"].row_count == 0
-    written = spark.read.parquet(f"{scratch}/raw/dim_plant")
+    written = read_current(spark, f"{scratch}/raw/dim_plant")
     assert {"_load_timestamp", "_source_file"} <= set(written.columns)
     with pytest.raises(IngestFailed) as err:
         ingest_raw_tables(spark, src, f"{scratch}/raw", tables=("dim_plant",),
@@ -75,7 +76,7 @@ def test_ingest_csv_sources(spark, scratch):
         fh.write("CAR-1,Swift,0.91,AIR\nCAR-2,Slow,not-a-number,SEA\nCAR-3,Blank,,RAIL\n")
     status = ingest_raw_tables(spark, src, f"{scratch}/raw", tables=("dim_carrier",), fmt="csv").collect()
     assert [(r.status, r.row_count) for r in status] == [("SUCCESS", 3)]
-    written = {r.carrier_id: r for r in spark.read.parquet(f"{scratch}/raw/dim_carrier").collect()}
+    written = {r.carrier_id: r for r in read_current(spark, f"{scratch}/raw/dim_carrier").collect()}
     assert written["CAR-1"].reliability_score == 0.91 and written["CAR-1"].transit_mode == "AIR"
     assert written["CAR-2"].reliability_score is None and written["CAR-2"].transit_mode == "SEA"
     assert written["CAR-3"].reliability_score is None

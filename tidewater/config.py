@@ -3,10 +3,12 @@
 Jobs never pick a machine-local folder on their own: intermediate results go
 to the folder the cluster names in ``spark.checkpoint.dir``, and tables,
 models and stream progress go under a workspace root given by the caller.
+Tables and models are versioned: a write never overwrites or removes files.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 import re
@@ -15,6 +17,8 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 log = logging.getLogger(__name__)
 
@@ -126,3 +130,53 @@ def workspace_for(spark: SparkSession, data_dir: str) -> Workspace:
     slug = re.sub(r"[^A-Za-z0-9]+", "_", base).strip("_") or "data"
     digest = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)).hex[:8]
     return Workspace(f"{workspace_root(spark)}/{slug}-{digest}")
+
+
+# ------------------------------------------------------------ versioned tables
+
+VERSION_LOG = "_versions"
+
+
+def new_version_path(folder: str) -> str:
+    """A fresh folder for the next version of the table or model at ``folder``."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{folder.rstrip('/')}/v-{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_version(spark: SparkSession, folder: str, version: str) -> str:
+    """Make the complete ``version`` the current one of ``folder`` (an append to its log)."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(version, now)], "path string, written_at timestamp").write.mode("append").parquet(
+        f"{folder.rstrip('/')}/{VERSION_LOG}"
+    )
+    return version
+
+
+def write_version(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as a new version of the table at ``folder`` and return its path.
+
+    Nothing is overwritten or removed. The rows go to a fresh folder, and only
+    once they are complete is a row naming that folder appended to the
+    table's version log; a reader sees the previous version or the new one,
+    never a partly written one, and a job that fails mid-write leaves the
+    table as it was. Expiring old versions is left to the storage's owner.
+    """
+    version = new_version_path(folder)
+    df.write.parquet(version)
+    return commit_version(df.sparkSession, folder, version)
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest committed version of ``folder``; None when it has none."""
+    try:
+        log_rows = spark.read.parquet(f"{folder.rstrip('/')}/{VERSION_LOG}")
+        row = log_rows.orderBy(F.col("written_at").desc(), F.col("path").desc()).select("path").first()
+    except AnalysisException:
+        return None
+    return None if row is None else row["path"]
+
+
+def read_current(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest committed version of the table at ``folder``; None when it has none."""
+    path = current_version(spark, folder)
+    return None if path is None else spark.read.parquet(path)

@@ -27,6 +27,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.config import commit_version, current_version, new_version_path
 from tidewater.operators.features import MODEL_INPUTS
 from tidewater.operators.splits import hash_split
 
@@ -156,9 +157,18 @@ class DelayModels:
     classifier_path: str | None = None
 
 
-def save_models(models: DelayModels, model_dir: str) -> None:
-    models.classifier.write().overwrite().save(f"{model_dir}/classifier")
-    models.regressor.write().overwrite().save(f"{model_dir}/regressor")
+def save_models(models: DelayModels, model_dir: str) -> str:
+    """Save both models as a new version under ``model_dir``; returns the version folder.
+
+    The version becomes current only after both models are complete; earlier
+    versions are kept.
+    """
+    spark = SparkSession.getActiveSession()
+    version = new_version_path(model_dir)
+    models.classifier.write().save(f"{version}/classifier")
+    models.regressor.write().save(f"{version}/regressor")
+    models.classifier_path = f"{version}/classifier"
+    return commit_version(spark, model_dir, version)
 
 
 def load_models(model_dir: str) -> DelayModels:
@@ -182,36 +192,22 @@ def model_stamp(spark: SparkSession, model_path: str) -> str | None:
     return f"{rows[0]['uid']}@{rows[0]['timestamp']}" if len(rows) == 1 else None
 
 
-# Models loaded in this process, by folder: (stamps of both models, models).
-_LOADED: dict[str, tuple[tuple[str, str], DelayModels]] = {}
+# Models loaded in this process, by version folder (never written twice).
+_LOADED: dict[str, DelayModels] = {}
 
 
 def saved_models_if_any(spark: SparkSession, model_dir: str) -> DelayModels | None:
-    """The saved models of ``model_dir``, loaded once per save; None when not saved.
+    """The current saved models of ``model_dir``, loaded once per version; None when none.
 
-    Only the two small metadata files are read per call; the trees are loaded
-    again only when a model was saved anew.
+    Only the small version log is read per call; the trees are loaded again
+    only when a new version was saved.
     """
-    stamps = (model_stamp(spark, f"{model_dir}/classifier"), model_stamp(spark, f"{model_dir}/regressor"))
-    if None in stamps:
+    version = current_version(spark, model_dir)
+    if version is None:
         return None
-    held = _LOADED.get(model_dir)
-    if held is not None and held[0] == stamps:
-        return held[1]
-    if not models_exist(spark, model_dir):
-        return None
-    models = load_models(model_dir)
-    _LOADED[model_dir] = (stamps, models)
-    return models
-
-
-def models_exist(spark: SparkSession, model_dir: str) -> bool:
-    try:
-        spark.read.parquet(f"{model_dir}/regressor/data").limit(1).collect()
-        spark.read.parquet(f"{model_dir}/classifier/data").limit(1).collect()
-        return True
-    except Exception:
-        return False
+    if version not in _LOADED:
+        _LOADED[version] = load_models(version)
+    return _LOADED[version]
 
 
 def train(
@@ -238,7 +234,7 @@ def train(
                 train_rows
             )
             reg = reg_future.result()
-        models = DelayModels(clf, reg, f"{model_dir}/classifier")
+        models = DelayModels(clf, reg)
         save_models(models, model_dir)
         auc = test_auc(clf, test_rows)
         rmse = RegressionEvaluator(labelCol=DAYS_LABEL, predictionCol="prediction", metricName="rmse").evaluate(

@@ -10,12 +10,10 @@ place.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.config import checkpoint_dir, materialize
+from tidewater.config import read_current, write_version
 from tidewater.sources.schemas import SHIPMENT_COLUMNS
 from tidewater.sources.star import one_row_per_key
 
@@ -71,20 +69,13 @@ def current_shipments(state: DataFrame) -> DataFrame:
 
 
 def merge_into_table(spark, table_path: str, updates: DataFrame) -> DataFrame:
-    """Merge ``updates`` into the shipment state stored at ``table_path``.
+    """Merge ``updates`` into the versioned shipment state at ``table_path``.
 
-    The new state is first written apart from the table (to the shared
-    checkpoint folder, or to a fresh staging folder beside the table when no
-    checkpoint folder is set) and the table is replaced from there, so the
-    write never reads the files it overwrites.
+    The merged state is written as a new version of the table, so the merge
+    never reads the files it writes, and a failed merge leaves the current
+    version in place.
     """
-    state = spark.read.parquet(table_path)
-    merged = apply_changes(state, updates)
-    if checkpoint_dir(spark):
-        staged = materialize(merged)
-    else:
-        staging = f"{table_path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-        merged.write.parquet(staging)
-        staged = spark.read.parquet(staging)
-    staged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    state = read_current(spark, table_path)
+    if state is None:
+        raise ValueError(f"no committed version of the shipment table at {table_path}")
+    return spark.read.parquet(write_version(apply_changes(state, updates), table_path))

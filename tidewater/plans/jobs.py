@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.config import workspace_for
+from tidewater.config import workspace_for, write_version
 from tidewater.operators import bands, decisions, features, lookups, risk, scenarios, scorecards
 from tidewater.operators.changes import apply_changes, current_shipments, initial_state, merge_into_table
 from tidewater.operators.splits import hash_split as _hash_split
@@ -185,8 +185,8 @@ def build_shipment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the shipment_features table (base columns kept) and return its features."""
     ws = workspace_for(spark, data_dir)
     table = features.build_features(load_star(spark, data_dir), as_of=as_of_date(spark), keep_base=True)
-    table.write.mode("overwrite").parquet(ws.table("shipment_features"))
-    return spark.read.parquet(ws.table("shipment_features")).select(*features.FEATURE_COLUMNS)
+    version = write_version(table, ws.table("shipment_features"))
+    return spark.read.parquet(version).select(*features.FEATURE_COLUMNS)
 
 
 # ------------------------------------------------------------------ decisions
@@ -340,7 +340,7 @@ def upsert_shipment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the workspace's shipment table and return it."""
     star = load_star(spark, data_dir)
     path = workspace_for(spark, data_dir).table("shipments_current")
-    initial_state(star.raw("fct_shipment")).write.mode("overwrite").parquet(path)
+    write_version(initial_state(star.raw("fct_shipment")), path)
     state = merge_into_table(spark, path, star.raw("shipment_updates"))
     return current_shipments(state)
 

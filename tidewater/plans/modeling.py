@@ -14,9 +14,8 @@ import uuid
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from tidewater.config import workspace_for
+from tidewater.config import read_current, workspace_for, write_version
 from tidewater.functions.expressions import half_even
 from tidewater.models import attributions as shap
 from tidewater.models import drift
@@ -32,24 +31,13 @@ log = logging.getLogger(__name__)
 SCORE_COLUMNS = ("predicted_is_delayed_proba", "predicted_delay_days", "top_shap_factors")
 
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.limit(0).collect()
-        return df
-    except AnalysisException:
-        return None
-
-
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written shipment feature table (base columns kept); built when absent."""
     path = workspace_for(spark, data_dir).table("shipment_features")
-    df = _try_read(spark, path)
+    df = read_current(spark, path)
     if df is None:
-        build_features(load_star(spark, data_dir), as_of=as_of_date(spark), keep_base=True).write.mode(
-            "overwrite"
-        ).parquet(path)
-        df = spark.read.parquet(path)
+        table = build_features(load_star(spark, data_dir), as_of=as_of_date(spark), keep_base=True)
+        df = spark.read.parquet(write_version(table, path))
     return df
 
 
@@ -63,7 +51,7 @@ def train_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
     _, trials, metrics = training.train(
         spark, feature_table(spark, data_dir), _model_dir(spark, data_dir), runs_path=ws.table("model_runs")
     )
-    trials.write.mode("overwrite").parquet(ws.table("model_search"))
+    write_version(trials, ws.table("model_search"))
     return metrics
 
 
@@ -92,8 +80,7 @@ def model_param_search(spark: SparkSession, data_dir: str) -> DataFrame:
         [tuple(r[k] for k in ("trial", "learning_rate", "max_depth", "min_rows", "auc", "best")) for r in rows],
         training.TRIALS_SCHEMA,
     )
-    df.write.mode("overwrite").parquet(workspace_for(spark, data_dir).table("model_search"))
-    return spark.read.parquet(workspace_for(spark, data_dir).table("model_search"))
+    return spark.read.parquet(write_version(df, workspace_for(spark, data_dir).table("model_search")))
 
 
 def score(models: training.DelayModels, rows: DataFrame) -> DataFrame:
@@ -192,16 +179,16 @@ def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_delay_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delay_predictions table (feature and base columns kept) and return the scores."""
     path = workspace_for(spark, data_dir).table("delay_predictions")
-    scored_features(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("shipment_id", *SCORE_COLUMNS)
+    version = write_version(scored_features(spark, data_dir), path)
+    return spark.read.parquet(version).select("shipment_id", *SCORE_COLUMNS)
 
 
 def delay_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace_for(spark, data_dir).table("delay_predictions")
-    df = _try_read(spark, path)
+    df = read_current(spark, path)
     if df is None:
         score_delay_predictions(spark, data_dir).collect()
-        df = spark.read.parquet(path)
+        df = read_current(spark, path)
     return df
 
 
@@ -216,9 +203,9 @@ def build_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("priority") == "HIGH").alias("high"),
         F.count_if(~F.col("priority").isin("CRITICAL", "HIGH")).alias("rest"),
     )
-    recs.write.mode("overwrite").parquet(path)
+    version = write_version(recs, path)
     log.info("recommendations per tier: %s", tiers.get)
-    return spark.read.parquet(path).select(*decisions.RECOMMENDATION_COLUMNS)
+    return spark.read.parquet(version).select(*decisions.RECOMMENDATION_COLUMNS)
 
 
 # ------------------------------------------------------------------ requests
