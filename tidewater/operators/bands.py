@@ -18,9 +18,13 @@ LOW_Q = 0.05
 HIGH_Q = 0.95
 
 
-def delay_band(star: Star, key: str = "route_id", column: str = "delay_days") -> DataFrame:
+def band(df: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Per group of ``keys``: count and mean of ``column`` with its exact 5th and 95th percentiles.
+
+    NULL keys form their own group; NULL values are left out of every figure.
+    """
     x = F.col(column).cast("double")
-    return star.shipment_columns(key, column).groupBy(key).agg(
+    return df.groupBy(*keys).agg(
         F.count(x).alias("n"),
         F.avg(x).alias("mean"),
         F.percentile(x, F.lit(LOW_Q)).alias("p5"),
@@ -28,13 +32,22 @@ def delay_band(star: Star, key: str = "route_id", column: str = "delay_days") ->
     )
 
 
-def delay_band_approx(
-    star: Star, key: str = "route_id", column: str = "delay_days", accuracy: int = 10000
-) -> DataFrame:
-    """Approximate band: rank error at most 1/accuracy of the group size."""
+def band_approx(df: DataFrame, keys: list[str], column: str, accuracy: int = 10000) -> DataFrame:
+    """As :func:`band`, with percentiles whose rank error is at most 1/accuracy of the group size."""
     x = F.col(column).cast("double")
-    return star.shipment_columns(key, column).groupBy(key).agg(
+    return df.groupBy(*keys).agg(
         F.count(x).alias("n"),
         F.avg(x).alias("mean"),
         F.percentile_approx(x, [LOW_Q, HIGH_Q], accuracy).alias("_q"),
-    ).select(key, "n", "mean", F.col("_q")[0].alias("p5"), F.col("_q")[1].alias("p95"))
+    ).select(*keys, "n", "mean", F.col("_q")[0].alias("p5"), F.col("_q")[1].alias("p95"))
+
+
+def delay_band(star: Star, key: str = "route_id", column: str = "delay_days") -> DataFrame:
+    return band(star.shipment_columns(key, column), [key], column)
+
+
+def delay_band_approx(
+    star: Star, key: str = "route_id", column: str = "delay_days", accuracy: int = 10000
+) -> DataFrame:
+    """Approximate band: rank error at most 1/accuracy of the group size."""
+    return band_approx(star.shipment_columns(key, column), [key], column, accuracy)
