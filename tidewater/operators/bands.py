@@ -1,10 +1,13 @@
-"""Delay distribution per route: mean and 5th / 95th percentiles.
-
-The exact form uses Spark's ``percentile`` (linear interpolation between
-order statistics), which keeps a value-to-count map per group; delay days
-are small integers, so the map stays small however many rows a route has.
-The approximate form uses the Greenwald-Khanna sketch of
-``percentile_approx`` with bounded memory per group.
+"""Distribution bands: mean and 5th / 95th percentiles per group of keys.
+
+``band`` and ``band_approx`` work over any DataFrame and keys (per carrier,
+vendor, lane, ...); the route delay bands are the standard use. The exact
+form uses Spark's ``percentile`` (linear interpolation between order
+statistics), which keeps a value-to-count map per group and combines it
+map-side; for day counts the map stays small however many rows a group has,
+but for a continuous column the approximate form is the one to use. It uses
+the Greenwald-Khanna sketch of ``percentile_approx``, with bounded memory per
+group.
 """
 
 from __future__ import annotations
