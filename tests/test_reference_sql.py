@@ -52,6 +52,7 @@ CASES = [
     ("goods_receipt_reconciliation", ["po_number"]),
     ("carrier_performance", ["carrier_id"]),
     ("delivery_lead_time_by_lane", ["origin_port", "destination_plant"]),
+    ("vendor_delay_trend", ["vendor_id", "month"]),
 ]
 
 SQL_NAME = {"shipment_features": "SHIPMENT_FEATURES_SQL"}

@@ -403,3 +403,10 @@ def delivery_lead_time_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidewater.operators.lanes import lead_time_by_lane
 
     return lead_time_by_lane(load_star(spark, data_dir))
+
+
+def vendor_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor and month: shipments, late share, mean delay and the change in late share."""
+    from tidewater.operators.trends import vendor_delay_trend as trend
+
+    return trend(load_star(spark, data_dir))

@@ -524,3 +524,25 @@ SELECT origin_port, destination_plant, count(*) AS shipments, count(actual) AS d
        count_if(slip > 0) / nullif(count(slip), 0) AS late_share
 FROM j GROUP BY origin_port, destination_plant
 """
+
+
+VENDOR_DELAY_TREND_SQL = f"""
+WITH {_CLEAN},
+r AS (
+  SELECT o.vendor_id, CAST(date_trunc('month', coalesce(s.ship_date, o.order_date)) AS DATE) AS month,
+         s.delay_days
+  FROM s LEFT JOIN o ON s.po_number = o.po_number
+),
+a AS (
+  SELECT vendor_id, month, count(*) AS shipments,
+         count(*) FILTER (WHERE delay_days > 0) AS late_shipments,
+         count(*) FILTER (WHERE delay_days > 0) / count(*) AS late_share,
+         avg(delay_days) AS mean_delay_days
+  FROM r GROUP BY vendor_id, month
+)
+SELECT vendor_id, month, shipments, late_shipments, late_share, mean_delay_days,
+       CASE WHEN month IS NOT NULL THEN
+         late_share - lag(late_share) OVER (PARTITION BY vendor_id ORDER BY month ASC NULLS LAST)
+       END AS late_share_change
+FROM a
+"""
