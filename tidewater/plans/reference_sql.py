@@ -521,7 +521,7 @@ SELECT origin_port, destination_plant, count(*) AS shipments, count(actual) AS d
        quantile_cont(CAST(actual AS DOUBLE), 0.5) AS actual_transit_p50,
        quantile_cont(CAST(actual AS DOUBLE), 0.9) AS actual_transit_p90,
        avg(slip) AS mean_slip_days,
-       count_if(slip > 0) / nullif(count(slip), 0) AS late_share
+       count(*) FILTER (WHERE slip > 0) / nullif(count(slip), 0) AS late_share
 FROM j GROUP BY origin_port, destination_plant
 """
 
