@@ -47,8 +47,7 @@ def components(links: DataFrame, src: str, dst: str) -> DataFrame:
     """
     forest = materialize(links.select(F.col(src).cast("long").alias("a"), F.col(dst).cast("long").alias("b"))
                          .mapInArrow(_united, "node long, root long").distinct())
-    state = None
-    while True:
+    while not _settled(forest):
         both = forest.union(forest.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
         hung = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
@@ -56,7 +55,13 @@ def components(links: DataFrame, src: str, dst: str) -> DataFrame:
         moved = hung.join(low, "node").select(F.explode(F.array(
             F.struct("node", F.col("low").alias("root")), F.struct(F.col("root").alias("node"), F.col("low").alias("root")))).alias("link"))
         forest = materialize(moved.select("link.*").where("node != root").distinct())
-        now = forest.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(20,0)"))).first()
-        if now == state:
-            return forest.select("node", F.col("root").alias("component"))
-        state = now
+    return forest.select("node", F.col("root").alias("component"))
+
+
+def _settled(forest: DataFrame) -> bool:
+    """Whether each node hangs under one root, and no root under another."""
+    ends = forest.select(F.explode(F.array(
+        F.struct(F.col("node").alias("end"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")),
+        F.struct(F.col("root").alias("end"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))).alias("e")).select("e.*")
+    uses = ends.groupBy("end").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return uses.where("hangs > 1 OR hangs = 1 AND holds = 1").isEmpty()

@@ -172,3 +172,9 @@ def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     groups = near_duplicate_groups(documents, shingle_words=4, max_bits=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def without_near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The documents with the smallest doc_id of each group of near duplicates; all columns stay."""
+    first = near_duplicate_groups(documents, shingle_words, max_bits).where("doc_id = component_id").select("doc_id")
+    return documents.join(first.withColumnRenamed("doc_id", "_first"), F.col("doc_id") == F.col("_first"), "left_semi")
