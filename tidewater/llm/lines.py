@@ -8,18 +8,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidewater.config import materialize
 from tidewater.llm import words as W
 from tidewater.llm.components import components
+from tidewater.llm.packing import packed, part_count, unpacked
 from tidewater.llm.quality import free_name
 
 SHINGLE = 5
 SIMILARITY = 0.8
 
-#: A pair at a similarity of 0.8 shares none of 16 bands of 5 minima with a probability of 0.2 %.
-BANDS, BAND_SIZE = 16, 5
+#: A pair at a similarity of 0.8 shares none of 13 bands of 5 minima with a probability of 0.6 %, at 0.9 of 0.001 %.
+BANDS, BAND_SIZE = 13, 5
+
+#: Of the 64 bits of two lines' sketches, 6 differ on average at a similarity of 0.8, and next to never more than this.
+SKETCH_BITS = 20
 
 #: Largest number of line keys that is sent to every executor.
 BROADCAST_KEYS = 2_000_000
@@ -66,13 +69,40 @@ def document_lines(documents: DataFrame) -> DataFrame:
     return plain.where("line != ''").withColumn("key", F.xxhash64("line"))
 
 
-def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, first = np.unique(batch.column("key").to_numpy(), return_index=True)
-        for part in W.slices(batch.take(pa.array(first)), "line"):
-            found = bands(minhashes(part.column("line"), BANDS * BAND_SIZE))
-            keys = np.repeat(part.column("key").to_numpy(), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(found.ravel().view(np.int64))], ["key", "band"])
+def _banded(lines: DataFrame) -> DataFrame:
+    """A row per line and band it shares with another line: bucket, key, sketch, and the bucket's smallest key if that may be similar."""
+    parts = part_count(lines.sparkSession)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch.column("key").to_numpy(), return_index=True)
+            for piece in W.slices(batch.take(pa.array(first)), "line"):
+                signatures = minhashes(piece.column("line"), BANDS * BAND_SIZE)
+                found = bands(signatures).ravel()
+                yield packed((found % np.uint64(parts)).astype(np.int32), {
+                    "band": (found >> np.uint64(32)).astype(np.uint32),
+                    "keys": np.repeat(piece.column("key").to_numpy(), BANDS),
+                    "sketch": np.repeat(sketches(signatures), BANDS),
+                })
+
+    def shared(rows: pa.Table) -> pa.Table:
+        band, keys, sketch = (unpacked(rows, c, dtype) for c, dtype in (("band", np.uint32), ("keys", np.int64), ("sketch", np.int64)))
+        order = np.lexsort((keys, band))
+        band, keys, sketch = band[order], keys[order], sketch[order]
+        same_band = np.concatenate(([False], band[1:] == band[:-1]))
+        new = ~(same_band & np.concatenate(([False], keys[1:] == keys[:-1])))
+        band, keys, sketch, same_band = band[new], keys[new], sketch[new], same_band[new]
+        head = np.flatnonzero(~same_band)
+        sizes = np.diff([*head, len(band)])
+        low = np.repeat(head, sizes)
+        several = np.repeat(sizes, sizes) > 1
+        near = (np.bitwise_count(sketch ^ sketch[low]) <= SKETCH_BITS) & (keys != keys[low])
+        bucket = band.astype(np.int64) + (rows.column("part")[0].as_py() << 32)
+        lowest = pa.array(keys[low][several], mask=~near[several])
+        return pa.table({"bucket": bucket[several], "key": keys[several], "sketch": sketch[several], "low": lowest})
+
+    packed_rows = lines.select("key", "line").mapInArrow(rows, "part int, band binary, keys binary, sketch binary")
+    return packed_rows.groupBy("part").applyInArrow(shared, "bucket long, key long, sketch long, low long")
 
 
 def _alike(a: Column, b: Column) -> Column:
@@ -93,58 +123,39 @@ def _alike(a: Column, b: Column) -> Column:
     return alike(a, b)
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Every line key that is similar to another, with the component it belongs to (columns node, component).
-
-    Lines that share a band are candidates. First each is compared with the
-    smallest key it shares a band with; that joins nearly all of a large group
-    with as many comparisons as it has lines. Only candidates that are still in
-    different components are then compared in pairs, so no link is lost.
-    """
-    here = Window.partitionBy("band")
-    shared = materialize(
-        lines.select("key", "line").mapInArrow(_band_rows, "key long, band long")
-        .withColumns({"low": F.min("key").over(here), "high": F.max("key").over(here)})
-        .where("low < high").select("band", "key", "low").distinct()
-    )
-    keys = materialize(shared.select("key").distinct())
+def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line keys whose lines are alike."""
+    pairs = materialize(pairs)
+    keys = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     if keys.count() <= BROADCAST_KEYS:
         keys = F.broadcast(keys)
+    texts = materialize(lines.select("key", "line").join(keys, "key", "left_semi").dropDuplicates(["key"]))
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    return materialize(both.where(_alike(F.col("line_a"), F.col("line_b"))).select("a", "b"))
 
-    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in W.slices(batch, "line"):
-                bits = sketches(minhashes(part.column("line"), BANDS * BAND_SIZE))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(bits)], ["key", "line", "sketch"])
-
-    texts = materialize(
-        lines.select("key", "line").join(keys, "key", "left_semi").dropDuplicates(["key"])
-        .mapInArrow(sketched, "key long, line string, sketch long")
-    )
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        left = texts.select(F.col("key").alias("a"), F.col("line").alias("line_a"), F.col("sketch").alias("sketch_a"))
-        right = texts.select(F.col("key").alias("b"), F.col("line").alias("line_b"), F.col("sketch").alias("sketch_b"))
-        return materialize(
-            pairs.join(left, "a").join(right, "b").where(_alike(F.col("line_a"), F.col("line_b"))).select("a", "b"))
+def similar_lines(lines: DataFrame) -> DataFrame:
+    """Every line key that is similar to another, with the component it belongs to (columns node, component).
 
-    nearest = shared.groupBy(F.col("key").alias("a")).agg(F.min("low").alias("b")).where("a != b")
-    links = verified(nearest)
+    Lines that share a band are candidates, unless their sketches tell them
+    apart. First each is compared with the smallest key of its buckets; that
+    joins nearly all of a large group with as many comparisons as it has lines.
+    Only candidates that are still in different components are then compared
+    in pairs, so no link is lost.
+    """
+    shared = materialize(_banded(lines))
+    links = _verified(lines, shared.where("low IS NOT NULL").select(F.col("key").alias("a"), F.col("low").alias("b")).distinct())
     groups = components(links, "a", "b")
-    member = (
-        shared.select("band", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
-        .join(texts.select("key", "sketch"), "key")
-        .select("band", "key", "sketch", F.coalesce("component", "key").alias("component"))
-    )
-    mixed = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    member = materialize(member.join(mixed.select("band"), "band"))
-    other = member.select("band", F.col("key").alias("b"), F.col("sketch").alias("sketch_b"), F.col("component").alias("component_b"))
-    # At a similarity of 0.8, 6 of 64 bits differ on average and more than 20 next to never.
+    member = shared.drop("low").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
+        "component", F.coalesce("component", "key"))
+    split = member.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    member = materialize(member.join(split.select("bucket"), "bucket"))
+    other = member.select("bucket", F.col("key").alias("b"), F.col("sketch").alias("sketch_b"), F.col("component").alias("component_b"))
     rest = (
-        member.withColumnRenamed("key", "a").join(other, "band")
-        .where("a < b AND component != component_b AND bit_count(sketch ^ sketch_b) <= 20").select("a", "b").distinct()
+        member.withColumnRenamed("key", "a").join(other, "bucket")
+        .where(f"a < b AND component != component_b AND bit_count(sketch ^ sketch_b) <= {SKETCH_BITS}").select("a", "b").distinct()
     )
-    return components(links.union(verified(rest)), "a", "b")
+    return components(links.union(_verified(lines, rest)), "a", "b")
 
 
 def line_classes(documents: DataFrame) -> DataFrame:
@@ -161,12 +172,13 @@ def line_classes(documents: DataFrame) -> DataFrame:
     """
     lines = document_lines(documents)
     groups = similar_lines(lines)
-    first = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    places = materialize(lines.select("doc_id", "line_no", "key"))
+    first = places.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     first = materialize(first.join(groups, first["key"] == groups["node"], "left").select(
         "key", "first", F.coalesce("component", "key").alias("component")))
     of_class = first.groupBy("component").agg(F.min("first").alias("kept"))
     kept = first.join(of_class, "component").select("key", "kept")
-    return lines.select("doc_id", "line_no", "key").join(kept, "key").select(
+    return places.join(kept, "key").select(
         "doc_id", "line_no", F.col("kept.doc_id").alias("first_doc_id"), F.col("kept.line_no").alias("first_line_no"))
 
 

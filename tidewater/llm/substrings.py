@@ -10,12 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import words as W
+from tidewater.llm.packing import packed, part_count, unpacked
 from tidewater.llm.quality import covered
 
-#: Hashes go to this many parts per shuffle partition, so that a part stays small.
-PARTS = 4
-
-
 def _packed_windows(documents: DataFrame, n: int, parts: int) -> DataFrame:
     """Hashes of all windows of n words, dealt out by hash: rows of part, hashes, doc_ids and window positions as bytes."""
 
@@ -26,23 +23,18 @@ def _packed_windows(documents: DataFrame, n: int, parts: int) -> DataFrame:
                 starts = W.window_starts(words, n)
                 hashes = W.window_hashes(W.word_hashes(words), starts, n)
                 text = words.text_of()[starts]
-                part = (hashes % np.uint64(parts)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(parts + 1))
-                ids = piece.column("doc_id").to_numpy(zero_copy_only=False)[text].astype(np.int64)
-                at = (starts - words.first[text]).astype(np.int32)
-                full = np.flatnonzero(np.diff(cuts))
-                columns = [[x[order[cuts[p] : cuts[p + 1]]].tobytes() for p in full] for x in (hashes, ids, at)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(full, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], ["part", "hashes", "ids", "at"])
+                yield packed((hashes % np.uint64(parts)).astype(np.int32), {
+                    "hashes": hashes,
+                    "ids": piece.column("doc_id").to_numpy(zero_copy_only=False)[text].astype(np.int64),
+                    "at": (starts - words.first[text]).astype(np.int32),
+                })
 
     return documents.mapInArrow(rows, "part int, hashes binary, ids binary, at binary")
 
 
 def _repeats(rows: pa.Table) -> pa.Table:
     """Of one part, the windows that a document with a smaller id has too: doc_id and positions as bytes."""
-    hashes, ids, at = (
-        np.frombuffer(b"".join(rows.column(c).to_pylist()), dtype) for c, dtype in (("hashes", np.uint64), ("ids", np.int64), ("at", np.int32)))
+    hashes, ids, at = (unpacked(rows, c, dtype) for c, dtype in (("hashes", np.uint64), ("ids", np.int64), ("at", np.int32)))
     order = np.argsort(hashes)
     head = np.flatnonzero(np.concatenate(([True], np.diff(hashes[order]) != 0)))
     first = np.repeat(np.minimum.reduceat(ids[order], head), np.diff([*head, len(order)]))
@@ -93,7 +85,7 @@ def without_repeats(documents: DataFrame, window_words: int = 50) -> DataFrame:
     place, never expanded to pairs. Hashes have 64 bits.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    parts = PARTS * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = part_count(documents.sparkSession)
     repeats = (
         _packed_windows(texts, window_words, parts).groupBy("part")
         .applyInArrow(_repeats, "owner long, at binary")
