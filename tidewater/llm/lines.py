@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.config import materialize
 from tidewater.llm import words as W
-from tidewater.llm.components import components
+from tidewater.llm.components import components, unite
 from tidewater.llm.packing import packed, part_count, unpacked
 from tidewater.llm.quality import free_name
 
@@ -24,6 +26,9 @@ BANDS, BAND_SIZE = 13, 5
 #: Of the 64 bits of two lines' sketches, 6 differ on average at a similarity of 0.8, and next to never more than this.
 SKETCH_BITS = 20
 
+#: Lines of a large bucket that are compared with as many others at a time, and columns of their shingle matrix.
+BLOCK, SHINGLES_AT_ONCE = 1000, 4096
+
 #: Largest number of line keys that is sent to every executor.
 BROADCAST_KEYS = 2_000_000
 
@@ -59,7 +64,7 @@ def bands(signatures: np.ndarray) -> np.ndarray:
 def sketches(signatures: np.ndarray) -> np.ndarray:
     """64 bits per line, one of each of the first minima: similar lines differ in few."""
     bits = (signatures[:, :64] & np.uint64(1)).astype(np.uint8)
-    return np.packbits(bits, axis=1).view(np.int64)[:, 0]
+    return np.packbits(bits, axis=1).view(np.uint64)[:, 0]
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
@@ -69,8 +74,22 @@ def document_lines(documents: DataFrame) -> DataFrame:
     return plain.where("line != ''").withColumn("key", F.xxhash64("line"))
 
 
+def _near_another(sketch: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which entries have a close sketch in their bucket. ends: of each entry, where its bucket ends."""
+    near = np.zeros(len(sketch), bool)
+    left, step = np.arange(len(sketch)), 1
+    while len(left := left[left + step < ends[left]]):
+        close = left[np.bitwise_count(sketch[left] ^ sketch[left + step]) <= SKETCH_BITS]
+        near[close] = near[close + step] = True
+        step += 1
+    return near
+
+
 def _banded(lines: DataFrame) -> DataFrame:
-    """A row per line and band it shares with another line: bucket, key, sketch, and the bucket's smallest key if that may be similar."""
+    """A row per line and band it shares with a line that may be similar.
+
+    bucket names the shared band; block and blocks part a large bucket.
+    """
     parts = part_count(lines.sparkSession)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,76 +105,74 @@ def _banded(lines: DataFrame) -> DataFrame:
                 })
 
     def shared(rows: pa.Table) -> pa.Table:
-        band, keys, sketch = (unpacked(rows, c, dtype) for c, dtype in (("band", np.uint32), ("keys", np.int64), ("sketch", np.int64)))
+        band, keys, sketch = (unpacked(rows, c, dtype) for c, dtype in (("band", np.uint32), ("keys", np.int64), ("sketch", np.uint64)))
         order = np.lexsort((keys, band))
         band, keys, sketch = band[order], keys[order], sketch[order]
-        same_band = np.concatenate(([False], band[1:] == band[:-1]))
-        new = ~(same_band & np.concatenate(([False], keys[1:] == keys[:-1])))
-        band, keys, sketch, same_band = band[new], keys[new], sketch[new], same_band[new]
-        head = np.flatnonzero(~same_band)
-        sizes = np.diff([*head, len(band)])
-        low = np.repeat(head, sizes)
-        several = np.repeat(sizes, sizes) > 1
-        near = (np.bitwise_count(sketch ^ sketch[low]) <= SKETCH_BITS) & (keys != keys[low])
-        bucket = band.astype(np.int64) + (rows.column("part")[0].as_py() << 32)
-        lowest = pa.array(keys[low][several], mask=~near[several])
-        return pa.table({"bucket": bucket[several], "key": keys[several], "sketch": sketch[several], "low": lowest})
+        new = np.concatenate(([True], (band[1:] != band[:-1]) | (keys[1:] != keys[:-1])))
+        band, keys, sketch = band[new], keys[new], sketch[new]
+        near = _near_another(sketch, np.searchsorted(band, band, side="right"))
+        band, keys = band[near], keys[near]
+        _, head, sizes = np.unique(band, return_index=True, return_counts=True)
+        return pa.table({
+            "bucket": band.astype(np.int64) + (rows.column("part")[0].as_py() << 32), "key": keys,
+            "block": ((np.arange(len(band)) - np.repeat(head, sizes)) // BLOCK).astype(np.int32),
+            "blocks": np.repeat((sizes - 1) // BLOCK + 1, sizes).astype(np.int32)})
 
     packed_rows = lines.select("key", "line").mapInArrow(rows, "part int, band binary, keys binary, sketch binary")
-    return packed_rows.groupBy("part").applyInArrow(shared, "bucket long, key long, sketch long, low long")
-
-
-def _alike(a: Column, b: Column) -> Column:
-    """Whether the shingle sets of two lines have a Jaccard similarity of SIMILARITY or more."""
-
-    def shingles(line: str) -> set[str]:
-        return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
-
-    @F.arrow_udf("boolean")
-    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left.to_pylist(), right.to_pylist(), strict=True):
-            x, y = shingles(x), shingles(y)
-            both = len(x & y)
-            out.append(both >= SIMILARITY * (len(x) + len(y) - both))
-        return pa.array(out, pa.bool_())
-
-    return alike(a, b)
-
-
-def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of line keys whose lines are alike."""
-    pairs = materialize(pairs)
-    keys = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    if keys.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    texts = materialize(lines.select("key", "line").join(keys, "key", "left_semi").dropDuplicates(["key"]))
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    return materialize(both.where(_alike(F.col("line_a"), F.col("line_b"))).select("a", "b"))
+    return packed_rows.groupBy("part").applyInArrow(shared, "bucket long, key long, block int, blocks int")
+
+
+def _all_links(rows: pa.Table) -> pa.Table:
+    """Links (a, b) within each group of the rows; groups share a call, since most have two or three lines."""
+    group = rows.column("group").to_numpy()
+    order = np.argsort(group, kind="stable")
+    cuts = np.flatnonzero(np.diff(group[order])) + 1
+    keys, lines = rows.column("key").to_numpy(), rows.column("line").to_pylist()
+    found = [_links(keys[own], [lines[i] for i in own.tolist()]) for own in np.split(order, cuts)]
+    return pa.table({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
+
+
+def _links(keys: np.ndarray, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all lines with a Jaccard similarity of SIMILARITY or more."""
+    sets = [{line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))} for line in lines]
+    sizes = np.array([len(s) for s in sets])
+    common = {shingle for shingle, n in Counter(chain.from_iterable(sets)).items() if n > 1}
+    number = {shingle: i for i, shingle in enumerate(common)}
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    own = [np.array([number[x] for x in s if x in number], np.int64) for s in sets]
+    for low in range(0, len(number), SHINGLES_AT_ONCE):
+        has = np.zeros((len(sets), min(SHINGLES_AT_ONCE, len(number) - low)), np.float32)
+        for line, found in enumerate(own):
+            has[line, found[(found >= low) & (found < low + SHINGLES_AT_ONCE)] - low] = 1
+        both += has @ has.T
+    # Whole numbers, so that a similarity of exactly 0.8 counts.
+    a, b = np.nonzero(np.triu(100 * both >= round(100 * SIMILARITY) * (sizes[:, None] + sizes - both), 1))
+    return unite(keys[a], keys[b])
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Every line key that is similar to another, with the component it belongs to (columns node, component).
 
     Lines that share a band are candidates, unless their sketches tell them
-    apart. First each is compared with the smallest key of its buckets; that
-    joins nearly all of a large group with as many comparisons as it has lines.
-    Only candidates that are still in different components are then compared
-    in pairs, so no link is lost.
+    apart. The lines of a bucket are compared together, as a product of their
+    shingle matrix, and give at most one link per line. Buckets with the same
+    lines are compared once, and large ones in pairs of blocks.
     """
     shared = materialize(_banded(lines))
-    links = _verified(lines, shared.where("low IS NOT NULL").select(F.col("key").alias("a"), F.col("low").alias("b")).distinct())
-    groups = components(links, "a", "b")
-    member = shared.drop("low").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "component", F.coalesce("component", "key"))
-    split = member.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    member = materialize(member.join(split.select("bucket"), "bucket"))
-    other = member.select("bucket", F.col("key").alias("b"), F.col("sketch").alias("sketch_b"), F.col("component").alias("component_b"))
-    rest = (
-        member.withColumnRenamed("key", "a").join(other, "bucket")
-        .where(f"a < b AND component != component_b AND bit_count(sketch ^ sketch_b) <= {SKETCH_BITS}").select("a", "b").distinct()
-    )
-    return components(links.union(_verified(lines, rest)), "a", "b")
+    alike = shared.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"), F.bit_xor("key").alias("mix"),
+        F.bit_xor(F.xxhash64("key")).alias("mixed"))
+    chosen = alike.groupBy("n", "low", "high", "mix", "mixed").agg(F.min("bucket").alias("bucket")).select("bucket")
+    shared = materialize(shared.join(chosen, "bucket", "left_semi"))
+    keys = materialize(shared.select("key").distinct())
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    texts = lines.select("key", "line").join(keys, "key", "left_semi").dropDuplicates(["key"])
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    groups = shared.withColumn("other", other).select(
+        "key", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("group"))
+    part = F.pmod("group", F.lit(part_count(lines.sparkSession))).alias("part")
+    return components(groups.join(texts, "key").groupBy(part).applyInArrow(_all_links, "a long, b long"), "a", "b")
 
 
 def line_classes(documents: DataFrame) -> DataFrame:

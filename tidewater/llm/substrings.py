@@ -13,53 +13,66 @@ from tidewater.llm import words as W
 from tidewater.llm.packing import packed, part_count, unpacked
 from tidewater.llm.quality import covered
 
+def _windows(words: W.Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of all windows of n words."""
+    starts = W.window_starts(words, n)
+    return starts, W.window_hashes(W.word_hashes(words), starts, n)
+
+
 def _packed_windows(documents: DataFrame, n: int, parts: int) -> DataFrame:
-    """Hashes of all windows of n words, dealt out by hash: rows of part, hashes, doc_ids and window positions as bytes."""
+    """Hashes of all windows of n words and their documents, dealt out by hash and packed."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in W.slices(batch):
                 words = W.split_words(piece.column("text"))
-                starts = W.window_starts(words, n)
-                hashes = W.window_hashes(W.word_hashes(words), starts, n)
-                text = words.text_of()[starts]
-                yield packed((hashes % np.uint64(parts)).astype(np.int32), {
-                    "hashes": hashes,
-                    "ids": piece.column("doc_id").to_numpy(zero_copy_only=False)[text].astype(np.int64),
-                    "at": (starts - words.first[text]).astype(np.int32),
-                })
-
-    return documents.mapInArrow(rows, "part int, hashes binary, ids binary, at binary")
-
-
-def _repeats(rows: pa.Table) -> pa.Table:
-    """Of one part, the windows that a document with a smaller id has too: doc_id and positions as bytes."""
-    hashes, ids, at = (unpacked(rows, c, dtype) for c, dtype in (("hashes", np.uint64), ("ids", np.int64), ("at", np.int32)))
-    order = np.argsort(hashes)
-    head = np.flatnonzero(np.concatenate(([True], np.diff(hashes[order]) != 0)))
-    first = np.repeat(np.minimum.reduceat(ids[order], head), np.diff([*head, len(order)]))
-    later = order[ids[order] > first]
-    later = later[np.argsort(ids[later], kind="stable")]
-    owners, cuts = np.unique(ids[later], return_index=True)
-    spans = zip(cuts, [*cuts[1:], len(later)], strict=True)
-    return pa.table({"owner": pa.array(owners, pa.int64()), "at": pa.array([at[later[a:b]].tobytes() for a, b in spans], pa.binary())})
+                starts, hashes = _windows(words, n)
+                ids = piece.column("doc_id").to_numpy(zero_copy_only=False)[words.text_of()[starts]]
+                yield packed((hashes % np.uint64(parts)).astype(np.int32), {"hashes": hashes, "ids": ids.astype(np.int64)})
+
+    return documents.mapInArrow(rows, "part int, hashes binary, ids binary")
+
+
+def _repeated(windows: DataFrame, parts: int) -> DataFrame:
+    """Of every document, the hashes of windows that a document with a smaller id has too (owner, hashes)."""
+
+    def later(rows: pa.Table) -> pa.Table:
+        hashes, ids = unpacked(rows, "hashes", np.uint64), unpacked(rows, "ids", np.int64)
+        order = np.argsort(hashes)
+        head = np.flatnonzero(np.concatenate(([True], np.diff(hashes[order]) != 0)))
+        first = np.repeat(np.minimum.reduceat(ids[order], head), np.diff([*head, len(order)]))
+        found = order[ids[order] > first]
+        found = found[np.argsort(ids[found], kind="stable")]
+        return pa.Table.from_batches([packed((ids[found] % parts).astype(np.int32), {"hashes": hashes[found], "ids": ids[found]})])
+
+    def by_document(rows: pa.Table) -> pa.Table:
+        hashes, ids = unpacked(rows, "hashes", np.uint64), unpacked(rows, "ids", np.int64)
+        order = np.argsort(ids, kind="stable")
+        owners, cuts = np.unique(ids[order], return_index=True)
+        spans = zip(cuts, [*cuts[1:], len(order)], strict=True)
+        return pa.table({"owner": owners, "hashes": pa.array([hashes[order[a:b]].tobytes() for a, b in spans], pa.binary())})
+
+    packed_rows = "part int, hashes binary, ids binary"
+    return windows.groupBy("part").applyInArrow(later, packed_rows).groupBy("part").applyInArrow(by_document, "owner long, hashes binary")
 
 
 def _without(text: Column, repeats: Column, n: int) -> Column:
-    """Struct of the words left, joined by a blank, the number of words and the number removed."""
+    """Struct of the words left, joined by a blank, the number of words, the number removed and the removed spans."""
 
     @F.arrow_udf("text string, n_words long, n_removed long, spans array<struct<first: int, last: int>>")
-    def cut(texts: pa.Array, positions: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         out = []
-        for text, found in zip(W.plain_texts(texts), positions, strict=True):
-            words = text.split()
-            starts = np.frombuffer(b"".join(x.as_py() for x in found.values or ()), np.int32)
-            gone = covered(starts, n, len(words))
-            edges = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0]))))
-            kept = [w for w, g in zip(words, gone.tolist(), strict=True) if not g] if len(starts) else words
-            out.append({
-                "text": b" ".join(kept).decode(), "n_words": len(words), "n_removed": int(gone.sum()),
-                "spans": [{"first": a, "last": b - 1} for a, b in edges.reshape(-1, 2).tolist()]})
+        for piece in W.slices(pa.RecordBatch.from_arrays([texts, repeated], ["text", "hashes"])):
+            for one, text, found in zip(range(piece.num_rows), W.plain_texts(piece.column(0)), piece.column(1), strict=True):
+                kept = text.split()
+                size, spans = len(kept), []
+                if found.is_valid:
+                    starts, hashes = _windows(W.split_words(piece.column(0)[one : one + 1]), n)
+                    gone = covered(starts[np.isin(hashes, np.frombuffer(found.as_py(), np.uint64))], n, size)
+                    edges = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0]))))
+                    spans = [{"first": a, "last": b - 1} for a, b in edges.reshape(-1, 2).tolist()]
+                    kept = [w for w, g in zip(kept, gone.tolist(), strict=True) if not g]
+                out.append({"text": b" ".join(kept).decode(), "n_words": size, "n_removed": size - len(kept), "spans": spans})
         return pa.array(out, pa.struct([
             ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()),
             ("spans", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))]))
@@ -80,19 +93,15 @@ def without_repeats(documents: DataFrame, window_words: int = 50) -> DataFrame:
     n_removed and the removed spans by first and last word.
 
     A task packs its windows into one row per part, so the shuffle carries
-    arrays rather than a row per window. A frequent passage weighs as many
-    array entries in its part as it has occurrences; parts are sorted in
-    place, never expanded to pairs. Hashes have 64 bits.
+    arrays rather than a row per window. A frequent passage takes 16 bytes per
+    occurrence in its part, which is sorted and never expanded to pairs. Hashes
+    have 64 bits.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     parts = part_count(documents.sparkSession)
-    repeats = (
-        _packed_windows(texts, window_words, parts).groupBy("part")
-        .applyInArrow(_repeats, "owner long, at binary")
-        .groupBy("owner").agg(F.collect_list("at").alias("at"))
-    )
+    repeats = _repeated(_packed_windows(texts, window_words, parts), parts)
     joined = texts.join(repeats, texts["doc_id"] == repeats["owner"], "left")
-    return joined.select("doc_id", _without(F.col("text"), F.col("at"), window_words).alias("left")).select("doc_id", "left.*")
+    return joined.select("doc_id", _without(F.col("text"), F.col("hashes"), window_words).alias("left")).select("doc_id", "left.*")
 
 
 def document_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
