@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-#: Parts per shuffle partition, so that what a task holds at once stays small.
-PARTS = 4
+#: Parts per shuffle partition.
+PARTS = 1
 
 
 def part_count(spark: SparkSession) -> int:
