@@ -269,7 +269,7 @@ def scored(documents: DataFrame, training: str) -> DataFrame:
         n = np.where(known, n[order][at], 0)
         docs, owner = np.unique(ids, return_inverse=True)
         return pa.table({"doc_id": docs, "n_known": np.bincount(owner, n > 0, len(docs)).astype(np.int64),
-                         "seen": np.bincount(owner, np.log10(n + SMOOTHING), len(docs))})
+                         "seen": np.bincount(owner, np.log10(n + SMOOTHING), len(docs)).astype(np.float64)})
 
     rare = both.where("part IS NOT NULL").select("part", "words", "ids").groupBy("part")
     looked_up = counts.select("part", "word", "n").groupBy("part").cogroup(rare).applyInArrow(look_up, "doc_id long, n_known long, seen double")
