@@ -125,3 +125,19 @@ def test_cluster_conf_sizes_partitions():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     small = cluster_conf(10 * 1024**2, executor_cores=4, executors=2)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_ingest_matches_columns_by_the_files_own_names(spark, scratch, fmt):
+    def ingested(name, columns, row):
+        df = spark.createDataFrame([row], ", ".join(f"`{c}` string" for c in columns))
+        df.write.format(fmt).option("header", True).save(f"{scratch}/{name}/dim_plant.{fmt}")
+        status = ingest_raw_tables(
+            spark, f"{scratch}/{name}", f"{scratch}/raw-{name}", tables=("dim_plant",), fmt=fmt, fail_on_error=False).first().status
+        table = read_current(spark, f"{scratch}/raw-{name}/dim_plant") if status == "SUCCESS" else None
+        return status, table and table.select("plant_id", "plant_name").first()[:]
+
+    assert ingested("reordered", ["Plant_Name ", " PLANT_ID"], ("North", "PL1")) == ("SUCCESS", ("PL1", "North"))
+    assert ingested("missing", ["plant_id"], ("PL1",)) == ("SUCCESS", ("PL1", None))
+    assert ingested("clashing", ["plant_id", "plant_id "], ("PL1", "PL2"))[0] == "FAILED"
+    assert ingested("foreign", ["a", "b"], ("PL1", "PL2"))[0] == "FAILED"

@@ -92,8 +92,8 @@ def workspace_root(spark: SparkSession) -> str:
     """Root folder for tables, models and stream progress of this session.
 
     ``tidewater.workspace`` wins; otherwise a ``tidewater`` folder beside the
-    checkpoint folder, else inside the session's warehouse folder, so
-    everything lands on storage the cluster shares.
+    checkpoint folder, so everything lands on storage the cluster shares. A
+    local session without either uses its warehouse folder.
     """
     root = spark.conf.get("tidewater.workspace", None)
     if root:
@@ -101,6 +101,8 @@ def workspace_root(spark: SparkSession) -> str:
     ckpt = checkpoint_dir(spark)
     if ckpt:
         return os.path.join(os.path.dirname(ckpt.rstrip("/")), "tidewater")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set tidewater.workspace or spark.checkpoint.dir to a folder that all executors share")
     return os.path.join(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "tidewater")
 
 
@@ -128,7 +130,8 @@ def workspace_for(spark: SparkSession, data_dir: str) -> Workspace:
     """The workspace of the data set stored at ``data_dir``."""
     base = os.path.basename(os.path.normpath(data_dir))
     slug = re.sub(r"[^A-Za-z0-9]+", "_", base).strip("_") or "data"
-    digest = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)).hex[:8]
+    place = data_dir.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:", data_dir) else os.path.abspath(data_dir)
+    digest = uuid.uuid5(uuid.NAMESPACE_URL, place).hex[:8]
     return Workspace(f"{workspace_root(spark)}/{slug}-{digest}")
 
 

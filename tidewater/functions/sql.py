@@ -23,7 +23,7 @@ GET_PO_ANALYSIS = """
 CREATE OR REPLACE TEMPORARY FUNCTION get_po_analysis(po_number_input STRING)
 RETURNS STRING
 RETURN coalesce(
-  (SELECT min_by(to_json(struct(p.*)), p.po_number) FROM tidewater_po_analysis p
+  (SELECT min_by(to_json(struct(p.*), map('ignoreNullFields', 'false')), p.po_number) FROM tidewater_po_analysis p
    WHERE upper(trim(p.po_number)) = upper(trim(po_number_input))),
   to_json(named_struct('error', concat('Purchase Order not found: ', coalesce(po_number_input, '')))))
 """
@@ -32,7 +32,7 @@ GET_SHIPMENT_ANALYSIS = """
 CREATE OR REPLACE TEMPORARY FUNCTION get_shipment_analysis(shipment_id_input STRING)
 RETURNS STRING
 RETURN coalesce(
-  (SELECT min_by(to_json(struct(s.*)), s.shipment_id) FROM tidewater_shipment_analysis s
+  (SELECT min_by(to_json(struct(s.*), map('ignoreNullFields', 'false')), s.shipment_id) FROM tidewater_shipment_analysis s
    WHERE upper(trim(s.shipment_id)) = upper(trim(shipment_id_input))),
   to_json(named_struct('error', concat('Shipment not found: ', coalesce(shipment_id_input, '')))))
 """
@@ -40,14 +40,14 @@ RETURN coalesce(
 GET_MORNING_RISK_SCAN = """
 CREATE OR REPLACE TEMPORARY FUNCTION get_morning_risk_scan()
 RETURNS STRING
-RETURN (SELECT first(to_json(struct(r.*))) FROM tidewater_morning_risk_scan r)
+RETURN (SELECT first(to_json(struct(r.*), map('ignoreNullFields', 'false'))) FROM tidewater_morning_risk_scan r)
 """
 
 COMPARE_VENDOR_PERFORMANCE = """
 CREATE OR REPLACE TEMPORARY FUNCTION compare_vendor_performance(vendor_name_filter STRING DEFAULT NULL)
 RETURNS STRING
 RETURN (
-  SELECT to_json(coalesce(array_sort(collect_list(struct(v.*))), array()))
+  SELECT to_json(coalesce(array_sort(collect_list(struct(v.*))), array()), map('ignoreNullFields', 'false'))
   FROM tidewater_vendor_scorecard v
   WHERE vendor_name_filter IS NULL
      OR upper(trim(vendor_name_filter)) = 'ALL'

@@ -5,14 +5,13 @@ vendor, lane, ...); the route delay bands are the standard use. The exact
 form uses Spark's ``percentile`` (linear interpolation between order
 statistics), which keeps a value-to-count map per group and combines it
 map-side; for day counts the map stays small however many rows a group has,
-but for a continuous column the approximate form is the one to use. It uses
-the Greenwald-Khanna sketch of ``percentile_approx``, with bounded memory per
-group.
+the approximate form counts rows per value and picks recorded values, without
+a map per group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.sources.star import Star
@@ -35,22 +34,31 @@ def band(df: DataFrame, keys: list[str], column: str) -> DataFrame:
     )
 
 
-def band_approx(df: DataFrame, keys: list[str], column: str, accuracy: int = 10000) -> DataFrame:
-    """As :func:`band`, with percentiles whose rank error is at most 1/accuracy of the group size."""
-    x = F.col(column).cast("double")
-    return df.groupBy(*keys).agg(
-        F.count(x).alias("n"),
-        F.avg(x).alias("mean"),
-        F.percentile_approx(x, [LOW_Q, HIGH_Q], accuracy).alias("_q"),
-    ).select(*keys, "n", "mean", F.col("_q")[0].alias("p5"), F.col("_q")[1].alias("p95"))
+def band_approx(df: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """As :func:`band`, but each percentile is the value of the group that is nearest to it by rank.
+
+    Rows are counted per value first, so only one row per group and value is
+    shuffled and ordered.
+    """
+    per_value = df.groupBy(*keys, F.col(column).cast("double").alias("_x")).agg(F.count(column).alias("_n"))
+    group = Window.partitionBy(*keys)
+    ranked = per_value.withColumns({
+        "_all": F.sum("_n").over(group),
+        "_upto": F.sum("_n").over(group.orderBy(F.col("_x").asc_nulls_last())),
+    })
+
+    def at(q: float) -> Column:
+        return F.min(F.when(F.col("_upto") > F.round(F.lit(q) * (F.col("_all") - 1)), F.col("_x")))
+
+    return ranked.groupBy(*keys).agg(
+        F.sum("_n").alias("n"), F.try_divide(F.sum(F.col("_x") * F.col("_n")), F.sum("_n")).alias("mean"),
+        at(LOW_Q).alias("p5"), at(HIGH_Q).alias("p95"))
 
 
 def delay_band(star: Star, key: str = "route_id", column: str = "delay_days") -> DataFrame:
     return band(star.shipment_columns(key, column), [key], column)
 
 
-def delay_band_approx(
-    star: Star, key: str = "route_id", column: str = "delay_days", accuracy: int = 10000
-) -> DataFrame:
-    """Approximate band: rank error at most 1/accuracy of the group size."""
-    return band_approx(star.shipment_columns(key, column), [key], column, accuracy)
+def delay_band_approx(star: Star, key: str = "route_id", column: str = "delay_days") -> DataFrame:
+    """Band whose percentiles are recorded delays, not values between them."""
+    return band_approx(star.shipment_columns(key, column), [key], column)

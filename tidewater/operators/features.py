@@ -179,7 +179,7 @@ def vendor_delay_stats(star: Star) -> DataFrame:
     sxx = F.sum("sum_sq_delay")
     # Sample variance from exact integer sums: (n*sxx - sx^2) / (n (n-1)).
     num = n.cast("decimal(38,0)") * sxx.cast("decimal(38,0)") - sx.cast("decimal(38,0)") * sx.cast("decimal(38,0)")
-    var = F.when(n >= 2, num.cast("double") / (n * (n - 1)).cast("double"))
+    var = F.when(n >= 2, num.cast("double") / (n.cast("double") * (n - 1).cast("double")))
     return keyed.groupBy(F.col("o.vendor_id").alias("vendor_id")).agg(
         F.sqrt(var).alias("vendor_delay_std"),
         money_sum(F.col("o.total_value").cast("decimal(38,6)") * F.col("a.n_ship")).alias(

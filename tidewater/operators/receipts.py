@@ -14,14 +14,15 @@ from tidewater.sources.star import Star
 
 
 def receipt_reconciliation(star: Star) -> DataFrame:
-    """Per order: ordered vs received quantity (reversals net out), rejects, receipt dates."""
-    gr = star.table("fct_goods_receipt", ["po_number", "quantity_received", "quantity_rejected", "receipt_date"])
+    """Per order: ordered vs received quantity (reversals net out), rejects, and number and dates of receipts without reversals."""
+    gr = star.table("fct_goods_receipt", ["po_number", "movement_type", "quantity_received", "quantity_rejected", "receipt_date"])
+    received_on = F.when(F.col("movement_type") == "101", F.col("receipt_date"))
     per_order = gr.groupBy("po_number").agg(
-        F.count("*").alias("receipts"),
+        F.count_if(F.col("movement_type") == "101").alias("receipts"),
         F.sum("quantity_received").alias("received_qty"),
         F.sum("quantity_rejected").alias("rejected_qty"),
-        F.min("receipt_date").alias("first_receipt"),
-        F.max("receipt_date").alias("last_receipt"),
+        F.min(received_on).alias("first_receipt"),
+        F.max(received_on).alias("last_receipt"),
     )
     o = star.order_columns("po_number", "vendor_id", "quantity", "delivery_date")
     j = o.join(per_order, "po_number", "left")

@@ -5,6 +5,8 @@ form one NULL vendor) and to the calendar month of its ship date, or of its
 order date when not yet shipped (neither date: one NULL month). Besides the
 month's figures, each dated month carries the change in late share from the
 vendor's previous dated month, so vendors that are getting worse stand out.
+Shares are of shipments with a recorded delay; those still open are counted
+apart, and a month with more open than recorded shipments shows no change.
 
 Counts are keyed aggregates combined map-side; the month-to-month change is
 a window over the aggregated rows, one per vendor and month, so a vendor
@@ -30,12 +32,13 @@ def vendor_delay_trend(star: Star) -> DataFrame:
     )
     monthly = rows.groupBy("vendor_id", "month").agg(
         F.count("*").alias("shipments"),
+        F.count_if(F.col("delay_days").isNull()).alias("open_shipments"),
         F.count_if(F.col("delay_days") > 0).alias("late_shipments"),
         F.avg("delay_days").alias("mean_delay_days"),
-    ).withColumn("late_share", F.col("late_shipments") / F.col("shipments"))
+    ).withColumn("late_share", F.try_divide(F.col("late_shipments"), F.col("shipments") - F.col("open_shipments")))
     previous = Window.partitionBy("vendor_id").orderBy(F.col("month").asc_nulls_last())
-    change = F.when(F.col("month").isNotNull(), F.col("late_share") - F.lag("late_share").over(previous))
+    change = F.when(F.col("month").isNotNull() & (2 * F.col("open_shipments") <= F.col("shipments")), F.col("late_share") - F.lag("late_share").over(previous))
     return monthly.select(
-        "vendor_id", "month", "shipments", "late_shipments", "late_share", "mean_delay_days",
+        "vendor_id", "month", "shipments", "open_shipments", "late_shipments", "late_share", "mean_delay_days",
         change.alias("late_share_change"),
     )

@@ -187,7 +187,7 @@ def delay_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace_for(spark, data_dir).table("delay_predictions")
     df = read_current(spark, path)
     if df is None:
-        score_delay_predictions(spark, data_dir).collect()
+        score_delay_predictions(spark, data_dir)  # writes the table
         df = read_current(spark, path)
     return df
 

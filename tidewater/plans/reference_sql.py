@@ -469,8 +469,9 @@ GOODS_RECEIPT_RECONCILIATION_SQL = """
 WITH o AS (SELECT DISTINCT * FROM fct_purchase_order),
 g AS (SELECT DISTINCT * FROM fct_goods_receipt),
 r AS (
-  SELECT po_number, count(*) AS receipts, sum(quantity_received) AS received_qty,
-    sum(quantity_rejected) AS rejected_qty, min(receipt_date) AS first_receipt, max(receipt_date) AS last_receipt
+  SELECT po_number, count(*) FILTER (WHERE movement_type = '101') AS receipts, sum(quantity_received) AS received_qty,
+    sum(quantity_rejected) AS rejected_qty, min(receipt_date) FILTER (WHERE movement_type = '101') AS first_receipt,
+    max(receipt_date) FILTER (WHERE movement_type = '101') AS last_receipt
   FROM g GROUP BY po_number
 )
 SELECT o.po_number, o.vendor_id, o.quantity AS ordered_qty, coalesce(r.receipts, 0) AS receipts,
@@ -534,14 +535,14 @@ r AS (
   FROM s LEFT JOIN o ON s.po_number = o.po_number
 ),
 a AS (
-  SELECT vendor_id, month, count(*) AS shipments,
+  SELECT vendor_id, month, count(*) AS shipments, count(*) - count(delay_days) AS open_shipments,
          count(*) FILTER (WHERE delay_days > 0) AS late_shipments,
-         count(*) FILTER (WHERE delay_days > 0) / count(*) AS late_share,
+         count(*) FILTER (WHERE delay_days > 0) / nullif(count(delay_days), 0) AS late_share,
          avg(delay_days) AS mean_delay_days
   FROM r GROUP BY vendor_id, month
 )
-SELECT vendor_id, month, shipments, late_shipments, late_share, mean_delay_days,
-       CASE WHEN month IS NOT NULL THEN
+SELECT vendor_id, month, shipments, open_shipments, late_shipments, late_share, mean_delay_days,
+       CASE WHEN month IS NOT NULL AND 2 * open_shipments <= shipments THEN
          late_share - lag(late_share) OVER (PARTITION BY vendor_id ORDER BY month ASC NULLS LAST)
        END AS late_share_change
 FROM a
