@@ -26,7 +26,7 @@ INVERSE = pow(BASE, -1, 2**64)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 #: Texts are handled in slices of about this many bytes, whatever the batch holds.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _powers: dict[str, np.ndarray] = {}
 
