@@ -34,7 +34,7 @@ FIRST = "\n"
 
 #: Tree leaves that are merged together, and stretches whose tokens a worker keeps.
 LEAVES = 1 << 20
-KEPT_STRETCHES = 500_000
+KEPT_STRETCHES = 250_000
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -212,6 +212,11 @@ def decoded(ids: Column, table: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
+        # Some hundred texts at a time, as the places of all their bytes are held at once.
+        parts = [some(lists.slice(at, 200)) for at in range(0, len(lists), 200)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+
+    def some(lists: pa.Array) -> pa.Array:
         counts = np.array([0 if n is None else n for n in pa.compute.list_value_length(lists).to_pylist()], np.int64)
         data, ends = vocabulary(table).decode(lists.flatten().to_numpy(zero_copy_only=False), np.concatenate(([0], np.cumsum(counts))))
         whole = pa.LargeBinaryArray.from_buffers(
