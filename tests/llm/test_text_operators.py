@@ -5,7 +5,9 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from tidewater.llm import bpe, decontamination, language_id, language_model, lines, quality, secrets, simhash, substrings, token_counts
@@ -128,6 +130,16 @@ def reference(ranks):
     return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def test_pieces_are_the_matches_of_the_split_pattern():
+    parts = ["'", "s", "t", "re", "ve", "ll", "d", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "é", "7", "½", "!", "世", "😀", "\x1c", "\x85"]
+    choose = random.Random(5)
+    texts = [None, "", *("".join(choose.choices(parts, k=n % 12)) for n in range(20_000))]
+    pieces, first = bpe.split_pieces(pa.array(texts))
+    found = [piece.decode() for piece in pieces.to_pylist()]
+    matches = regex.compile(bpe.SPLIT_PATTERN).findall
+    assert [found[a:b] for a, b in zip(first, first[1:])] == [matches(text or "") for text in texts]
+
+
 def test_bpe_equals_the_library_and_round_trips(spark, texts, ranks, reference):
     rows = bpe.tokenized(table(spark, texts), ranks).select("doc_id", "ids", bpe.decoded(bpe.F.col("ids"), ranks).alias("back")).collect()
     for r in rows:

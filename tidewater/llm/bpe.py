@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -25,16 +24,13 @@ from tidewater.llm import words as W
 #: The split pattern of the rank tables, as published with them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-NO_PAIR = np.int64(2**62)
-
-SINGLE_BLANK = re.compile(r" (?<=\S )(?=\S)")
+SPACE, LETTER, NUMBER, OTHER = range(4)
 
-#: Marks the first stretch of a text. White space can't begin any other stretch.
-FIRST = "\n"
+NO_PAIR = np.int64(2**62)
 
-#: Tree leaves that are merged together, and stretches whose tokens a worker keeps.
+#: Tree leaves that are merged together, and pieces whose tokens a worker keeps.
 LEAVES = 1 << 20
-KEPT_STRETCHES = 250_000
+KEPT_PIECES = 500_000
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -43,6 +39,50 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - begin, lengths)
 
 
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """Of each code point, whether the split pattern takes it for a letter, a number, white space or anything else."""
+    every = "".join(map(chr, range(0x110000)))
+    kinds = np.full(len(every), OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for run in regex.finditer(pattern, every):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The matches of SPLIT_PATTERN in all texts, and the number of each text's first one, then their count."""
+    data, offsets = W.text_bytes(texts)
+    chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    place = np.flatnonzero((data & 0xC0) != 0x80)
+    first = np.searchsorted(place, offsets)
+    parted = np.zeros(len(chars) + 3, bool)
+    parted[first] = True
+    kind = character_kinds()[chars]
+    starts = parted[: len(chars)].copy()
+    starts[1:] |= kind[1:] != kind[:-1]
+    # The last white space before a word is parted from the others; a blank joins the word.
+    last = (kind == SPACE) & ~parted[1 : len(chars) + 1]
+    last[:-1] &= kind[1:] != SPACE
+    starts |= last
+    starts[1:][(last & (chars == ord(" ")))[:-1]] = False
+    # An apostrophe that begins a match takes one of the endings s, t, m, d, re, ve, ll.
+    quote = np.flatnonzero(starts & (chars == ord("'")))
+    after = np.concatenate((chars, np.zeros(2, np.uint32)))
+    one, two = after[quote + 1], after[quote + 2]
+    short = np.isin(one, [ord(c) for c in "stmd"])
+    long = (np.isin(one, [ord("r"), ord("v")]) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))) & ~parted[quote + 2]
+    for size, found in ((2, short), (3, long)):
+        begin = quote[found & ~parted[quote + 1]]
+        starts[begin + 1] = False
+        end = begin + size
+        starts[end[end < len(chars)]] = True
+    cuts = np.flatnonzero(starts)
+    bounds = np.append(place[cuts], len(data))
+    pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))])
+    return pieces, np.searchsorted(cuts, first)
+
+
 class Vocabulary:
     """Tokens by rank, and the rank of each pair of tokens that merges into one."""
 
@@ -66,7 +106,7 @@ class Vocabulary:
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[str, int] = {}
+        self.slots: dict[bytes, int] = {}
         self.kept = np.zeros(0, np.int32)
         self.kept_counts = np.zeros(0, np.int64)
 
@@ -75,8 +115,8 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], NO_PAIR)
 
-    def merge(self, pieces: list[bytes], size: int) -> list[list[int]]:
-        """Tokens of each piece of at most size bytes; size is a power of two."""
+    def merge(self, pieces: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all pieces, and how many each has. No piece is longer than size bytes, a power of two."""
         n = len(pieces)
         lengths = np.array([len(p) for p in pieces])
         token = np.full((n, size + 1), -1, np.int64)
@@ -110,8 +150,7 @@ class Vocabulary:
             self._set(tree, rows, ahead, self.pair_ranks(token[rows, ahead], token[rows, at]), size)
             live = live[tree[live, 1] < NO_PAIR]
         kept = token >= 0
-        flat, ends = token[kept].tolist(), np.cumsum(kept.sum(axis=1)).tolist()
-        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+        return token[kept], kept.sum(axis=1)
 
     @staticmethod
     def _set(tree: np.ndarray, rows: np.ndarray, at: np.ndarray, ranks: np.ndarray, size: int) -> None:
@@ -122,57 +161,39 @@ class Vocabulary:
             tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
             node = node >> 1
 
-    def learn(self, stretches: list[str]) -> None:
-        """Encode stretches that the worker hasn't kept; a piece that is a token as a whole is that token."""
-        split = regex.compile(SPLIT_PATTERN).findall
-        found = [split(s[1:] if s[:1] == FIRST else " " + s) for s in stretches]
+    def learn(self, pieces: list[bytes]) -> None:
+        """Encode pieces that the worker hasn't kept; a piece that is a token as a whole is that token."""
         by_size: dict[int, list[bytes]] = {}
-        tokens: dict[bytes, list[int]] = {}
-        of_piece = {piece: piece.encode() for pieces in found for piece in pieces}
-        for data in of_piece.values():
-            whole = self.ranks.get(data)
-            if whole is None:
-                by_size.setdefault(1 << max(2, (len(data) - 1).bit_length()), []).append(data)
+        whole: dict[bytes, int] = {}
+        for piece in pieces:
+            rank = self.ranks.get(piece)
+            if rank is None:
+                by_size.setdefault(1 << max(2, (len(piece) - 1).bit_length()), []).append(piece)
             else:
-                tokens[data] = [whole]
+                whole[piece] = rank
+        order = list(whole)
+        found = [(np.array(list(whole.values()), np.int64), np.ones(len(whole), np.int64))]
         for size, same in by_size.items():
             step = max(1, LEAVES // size)
-            for i in range(0, len(same), step):
-                tokens.update(zip(same[i : i + step], self.merge(same[i : i + step], size), strict=True))
-        counts = []
-        flat: list[int] = []
-        for stretch, pieces in zip(stretches, found, strict=True):
-            before = len(flat)
-            for piece in pieces:
-                flat += tokens[of_piece[piece]]
-            counts.append(len(flat) - before)
-            self.slots[stretch] = len(self.slots)
-        self.kept = np.concatenate((self.kept, np.array(flat, np.int32)))
-        self.kept_counts = np.concatenate((self.kept_counts, np.array(counts, np.int64)))
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, and where each text's begin.
-
-        No piece goes on across a single blank between two words, so a text is
-        parted there, and each different stretch is split and merged once.
-        """
-        stretches: list[str] = []
-        counts = []
-        for text in texts:
-            first, *rest = SINGLE_BLANK.split(text) if text else ("",)
-            # The blank belongs to the stretch after it; a text's first stretch has none.
-            stretches.append(FIRST + first)
-            stretches += rest
-            counts.append(1 + len(rest))
-        if len(self.slots) > KEPT_STRETCHES:
+            found += [self.merge(same[i : i + step], size) for i in range(0, len(same), step)]
+            order += same
+        self.slots.update(zip(order, range(len(self.slots), len(self.slots) + len(order)), strict=True))
+        self.kept = np.concatenate((self.kept, *(tokens.astype(np.int32) for tokens, _ in found)))
+        self.kept_counts = np.concatenate((self.kept_counts, *(counts for _, counts in found)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, and where each text's begin. Each different piece is merged once."""
+        pieces, first = split_pieces(texts)
+        coded = pieces.dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        if len(self.slots) > KEPT_PIECES:
             self.forget()
-        new = [s for s in dict.fromkeys(stretches) if s not in self.slots]
-        if new:
-            self.learn(new)
-        at = np.fromiter(map(self.slots.__getitem__, stretches), np.int64, len(stretches))
+        self.learn([piece for piece in different if piece not in self.slots])
+        slots = np.fromiter(map(self.slots.__getitem__, different), np.int64, len(different))
+        at = slots[coded.indices.to_numpy()]
         ends = np.concatenate(([0], np.cumsum(self.kept_counts[at])))
         starts = np.cumsum(self.kept_counts) - self.kept_counts
-        return self.kept[ragged(starts[at], self.kept_counts[at])], ends[np.concatenate(([0], np.cumsum(counts)))]
+        return self.kept[ragged(starts[at], self.kept_counts[at])], ends[first]
 
     def decode(self, ids: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of all texts, and where each text's begin."""
@@ -200,7 +221,7 @@ def encoded(text: Column, table: bytes) -> Column:
         known = vocabulary(table)
         parts = []
         for part in W.slices(pa.RecordBatch.from_arrays([texts], ["text"])):
-            ids, begin = known.encode(part.column(0).to_pylist())
+            ids, begin = known.encode(part.column(0))
             parts.append(pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(ids)))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 

@@ -8,6 +8,7 @@ above them.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.bpe import SINGLE_BLANK, Vocabulary, vocabulary
+from tidewater.llm.bpe import Vocabulary, vocabulary
+
+#: No piece goes on across a single blank between two words.
+SINGLE_BLANK = re.compile(r" (?<=\S )(?=\S)")
 
 LEAF = 256
 
@@ -72,12 +76,12 @@ class Tree(NamedTuple):
 
 
 def count(text: str, known: Vocabulary) -> int:
-    return len(known.encode([text])[0])
+    return len(known.encode(pa.array([text]))[0])
 
 
 def grown(text: str, known: Vocabulary) -> Tree:
     parts = leaves(text)
-    return Tree.of([len(p) for p in parts], np.diff(known.encode(parts)[1]).tolist())
+    return Tree.of([len(p) for p in parts], np.diff(known.encode(pa.array(parts))[1]).tolist())
 
 
 def edited(text: str, tree: Tree, edits: list[dict], known: Vocabulary) -> tuple[str, Tree, int]:
@@ -114,7 +118,7 @@ def with_tree(text: Column, table: bytes) -> Column:
     def plant(texts: pa.Array) -> pa.Array:
         known = vocabulary(table)
         parts = [leaves(text or "") for text in texts.to_pylist()]
-        ends = known.encode([leaf for text in parts for leaf in text])[1]
+        ends = known.encode(pa.array([leaf for text in parts for leaf in text], pa.string()))[1]
         out, at = [], 0
         for text in parts:
             tree = Tree.of([len(p) for p in text], np.diff(ends[at : at + len(text) + 1]).tolist())
