@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +35,20 @@ def minhashes(lines: pa.Array, bins: int) -> np.ndarray:
     """MinHash signatures by one permutation: each line's shingle hashes fall into bins, whose minima count.
 
     An empty bin takes the minimum of the next filled one, marked by the distance.
+    Every line must have at least one shingle of SHINGLE bytes.
     """
     data, offsets = W.text_bytes(lines)
-    counts = np.maximum(np.diff(offsets) - SHINGLE + 1, 1)
+    values = W.BYTE_VALUES[data]
+    rolling = np.zeros(len(values), np.uint64)
+    for place in range(SHINGLE):
+        rolling *= np.uint64(W.BASE)
+        rolling[: len(values) - place] += values[place:]
+    whole = np.ones(len(values), bool)
+    for place in range(1, SHINGLE):
+        whole[offsets[1:] - place] = False
+    hashes = W.mixed(rolling[whole])
+    counts = np.diff(offsets) - SHINGLE + 1
     line = np.repeat(np.arange(len(counts)), counts)
-    starts = offsets[line] + np.arange(len(line)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hashes = W.span_hashes(W.BYTE_VALUES[data], starts, np.minimum(starts + SHINGLE, offsets[line + 1]))
     bin_of = ((hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
     empty = np.uint64(1 << 32)
     least = np.full(len(counts) * bins, empty)
@@ -118,32 +124,45 @@ def _banded(lines: DataFrame) -> DataFrame:
             "block": ((np.arange(len(band)) - np.repeat(head, sizes)) // BLOCK).astype(np.int32),
             "blocks": np.repeat((sizes - 1) // BLOCK + 1, sizes).astype(np.int32)})
 
-    packed_rows = lines.select("key", "line").mapInArrow(rows, "part int, band binary, keys binary, sketch binary")
+    # A shorter line is one shingle of its own and similar to no other line.
+    packed_rows = lines.where(F.length("line") >= SHINGLE).select("key", "line").mapInArrow(rows, "part int, band binary, keys binary, sketch binary")
     return packed_rows.groupBy("part").applyInArrow(shared, "bucket long, key long, block int, blocks int")
 
 
+def _shingle_sets(lines: pa.Array) -> list[np.ndarray]:
+    """Hashes of the different shingles of each line of SHINGLE characters or more."""
+    data, offsets = W.text_bytes(lines)
+    place = np.flatnonzero((data & 0xC0) != 0x80)
+    first = np.searchsorted(place, offsets)
+    counts = np.diff(first) - SHINGLE + 1
+    starts = np.repeat(first[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    hashes = W.span_hashes(W.BYTE_VALUES[data], place[starts], np.append(place, len(data))[starts + SHINGLE])
+    return [np.unique(own) for own in np.split(hashes, np.cumsum(counts)[:-1])]
+
+
 def _all_links(rows: pa.Table) -> pa.Table:
     """Links (a, b) within each group of the rows; groups share a call, since most have two or three lines."""
     group = rows.column("group").to_numpy()
     order = np.argsort(group, kind="stable")
     cuts = np.flatnonzero(np.diff(group[order])) + 1
-    keys, lines = rows.column("key").to_numpy(), rows.column("line").to_pylist()
-    found = [_links(keys[own], [lines[i] for i in own.tolist()]) for own in np.split(order, cuts)]
+    keys, first, number = np.unique(rows.column("key").to_numpy(), return_index=True, return_inverse=True)
+    different = pa.RecordBatch.from_arrays([rows.column("line").take(pa.array(first)).cast(pa.large_string()).combine_chunks()], ["line"])
+    sets = [found for piece in W.slices(different, "line") for found in _shingle_sets(piece.column("line"))]
+    found = [_links(keys[own], [sets[i] for i in own.tolist()]) for own in np.split(number[order], cuts)]
     return pa.table({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
 
 
-def _links(keys: np.ndarray, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _links(keys: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all lines with a Jaccard similarity of SIMILARITY or more."""
-    sets = [{line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))} for line in lines]
     sizes = np.array([len(s) for s in sets])
-    common = {shingle for shingle, n in Counter(chain.from_iterable(sets)).items() if n > 1}
-    number = {shingle: i for i, shingle in enumerate(common)}
+    _, number, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = uses > 1
+    line, number = np.repeat(np.arange(len(sets)), sizes)[common[number]], (np.cumsum(common) - 1)[number[common[number]]]
     both = np.zeros((len(sets), len(sets)), np.float32)
-    own = [np.array([number[x] for x in s if x in number], np.int64) for s in sets]
-    for low in range(0, len(number), SHINGLES_AT_ONCE):
-        has = np.zeros((len(sets), min(SHINGLES_AT_ONCE, len(number) - low)), np.float32)
-        for line, found in enumerate(own):
-            has[line, found[(found >= low) & (found < low + SHINGLES_AT_ONCE)] - low] = 1
+    for low in range(0, common.sum(), SHINGLES_AT_ONCE):
+        has = np.zeros((len(sets), min(SHINGLES_AT_ONCE, common.sum() - low)), np.float32)
+        here = (number >= low) & (number < low + SHINGLES_AT_ONCE)
+        has[line[here], number[here] - low] = 1
         both += has @ has.T
     # Whole numbers, so that a similarity of exactly 0.8 counts.
     a, b = np.nonzero(np.triu(100 * both >= round(100 * SIMILARITY) * (sizes[:, None] + sizes - both), 1))
