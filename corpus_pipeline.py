@@ -36,9 +36,10 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their token ids, and whether the ids decode to the text."""
     table = bpe.rank_table(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    ids, back = quality.free_name(docs, "ids"), quality.free_name(docs, "round_trip")
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return bpe.tokenized(docs, table, ids).withColumn(back, bpe.decoded(F.col(ids), table) == text)
+    ids, back, both = (quality.free_name(docs, name) for name in ("ids", "round_trip", "both"))
+    same = F.col(f"{both}.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return docs.withColumn(both, bpe.round_trip(F.col("text"), table)).select(
+        *docs.columns, F.col(f"{both}.ids").alias(ids), same.alias(back))
 
 
 STAGES = [

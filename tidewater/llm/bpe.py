@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ NO_PAIR = np.int64(2**62)
 
 #: Tree leaves that are merged together, and pieces whose tokens a worker keeps.
 LEAVES = 1 << 20
-KEPT_PIECES = 500_000
+KEPT_PIECES = 250_000
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -213,16 +214,25 @@ def rank_table(path: str) -> bytes:
         return file.read()
 
 
+def _ids(texts: pa.Array, known: Vocabulary) -> pa.ListArray:
+    ids, begin = known.encode(texts)
+    return pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(ids))
+
+
+def _bytes(lists: pa.ListArray, known: Vocabulary) -> pa.Array:
+    counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    data, ends = known.decode(lists.flatten().to_numpy(zero_copy_only=False), np.concatenate(([0], np.cumsum(counts, dtype=np.int64))))
+    whole = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
+    return whole.cast(pa.binary())
+
+
 def encoded(text: Column, table: bytes) -> Column:
     """Token ids of a text; none for a null or empty text. No special tokens are recognised."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        known = vocabulary(table)
-        parts = []
-        for part in W.slices(pa.RecordBatch.from_arrays([texts], ["text"])):
-            ids, begin = known.encode(part.column(0))
-            parts.append(pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(ids)))
+        parts = [_ids(part.column(0), vocabulary(table)) for part in W.slices(pa.RecordBatch.from_arrays([texts], ["text"]))]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode(text)
@@ -234,19 +244,29 @@ def decoded(ids: Column, table: bytes) -> Column:
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         # Some hundred texts at a time, as the places of all their bytes are held at once.
-        parts = [some(lists.slice(at, 200)) for at in range(0, len(lists), 200)]
+        parts = [_bytes(lists.slice(at, 200), vocabulary(table)) for at in range(0, len(lists), 200)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
-    def some(lists: pa.Array) -> pa.Array:
-        counts = np.array([0 if n is None else n for n in pa.compute.list_value_length(lists).to_pylist()], np.int64)
-        data, ends = vocabulary(table).decode(lists.flatten().to_numpy(zero_copy_only=False), np.concatenate(([0], np.cumsum(counts))))
-        whole = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
-        return whole.cast(pa.binary())
-
     return decode(ids)
 
 
+def round_trip(text: Column, table: bytes) -> Column:
+    """Struct of a text's token ids and the bytes they decode to.
+
+    Spark would encode each text twice for decoded(encoded(text)) beside encoded(text).
+    """
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids, data = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.binary())]
+        for part in W.slices(pa.RecordBatch.from_arrays([texts], ["text"])):
+            ids.append(_ids(part.column(0), vocabulary(table)))
+            data.append(_bytes(ids[-1], vocabulary(table)))
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(data)], ["ids", "decoded"])
+
+    return there_and_back(text)
+
+
 def tokenized(documents: DataFrame, table: bytes, ids: str = "ids") -> DataFrame:
     """The documents with a column of their token ids; repeated rows are encoded alike."""
     return documents.select("*", encoded(F.col("text"), table).alias(ids))
@@ -256,7 +276,7 @@ def document_token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     table = rank_table(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select(F.col("doc_id").cast("long"), "text")
-    both = tokenized(documents, table).select("doc_id", "ids", decoded(F.col("ids"), table).alias("decoded"))
+    both = documents.select("doc_id", round_trip(F.col("text"), table).alias("both")).select("doc_id", "both.*")
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
