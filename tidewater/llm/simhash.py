@@ -53,9 +53,9 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 def majority_bits(hashes: np.ndarray) -> np.uint64:
     """The bits that are set in more than half of the hashes."""
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
     # Up to 255 rows can be summed in single bytes, which is many times faster than in wide integers.
-    sums = sum(np.add.reduce(bits[i : i + 255], axis=0, dtype=np.uint8).astype(np.int64) for i in range(0, len(bits), 255))
+    some = (np.unpackbits(hashes[i : i + 255].view(np.uint8), bitorder="little").reshape(-1, 64) for i in range(0, len(hashes), 255))
+    sums = sum(np.add.reduce(bits, axis=0, dtype=np.uint8).astype(np.int64) for bits in some)
     return np.packbits(2 * sums > len(hashes), bitorder="little").view(np.uint64)[0]
 
 
