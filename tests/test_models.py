@@ -66,7 +66,7 @@ def test_request_scoring(spark, sf001, trained):
     assert out.filter(F.col("action") == "predict").filter(F.col("priority").isNotNull()).count() == 0
     rec = out.filter(F.col("action") == "recommend")
     assert rec.filter(F.col("priority").isNull()).count() == 0
-    assert rec.filter(F.abs(F.col("buffer_remaining") + F.col("predicted_delay_days")) < 0).count() == 0
+    assert rec.filter("buffer_remaining IS NULL OR predicted_delay_days IS NULL OR predicted_delay_days < 0").count() == 0
 
 
 def test_scores_do_not_depend_on_partitioning(spark, sf001, trained):
@@ -80,6 +80,24 @@ def test_scores_do_not_depend_on_partitioning(spark, sf001, trained):
     assert diff.count() == 0
 
 
+def test_fits_do_not_depend_on_session_settings(spark, sf001, monkeypatch):
+    from tidewater.models import training
+
+    monkeypatch.setattr(training, "ROWS_PER_FIT_PARTITION", 2000)
+    frame = training.model_frame(modeling.feature_table(spark, sf001))
+    parts = training.fit_partitions(frame.count())
+    assert parts > 2
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for setting in ("2", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", setting)
+            model = training.classifier(3, 0.1, 3, 2).fit(training.fit_layout(frame, parts))
+            found.append(model.toDebugString.split("\n", 1)[1])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
 def test_loaded_models_follow_each_save(spark):
     import tempfile
 

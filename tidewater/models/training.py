@@ -64,13 +64,14 @@ def model_frame(features: DataFrame) -> DataFrame:
 ROWS_PER_FIT_PARTITION = 200_000
 
 
-def fit_partitions(rows: int, most: int) -> int:
-    """Partitions for a fit: one per ``ROWS_PER_FIT_PARTITION`` rows, at most ``most``.
+def fit_partitions(rows: int) -> int:
+    """Partitions for a fit: one per ``ROWS_PER_FIT_PARTITION`` rows.
 
     Each boosting round runs a few jobs over every partition, so small
-    training sets fit faster in few partitions and large ones spread out.
+    training sets fit faster in few partitions and large ones spread out. Only
+    the data decide, so no session setting changes the model.
     """
-    return max(1, min(most, math.ceil(rows / ROWS_PER_FIT_PARTITION)))
+    return max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
 
 
 def fit_layout(df: DataFrame, partitions: int) -> DataFrame:
@@ -220,8 +221,7 @@ def train(
     """
     frame = model_frame(features).select("shipment_id", FEATURES_VECTOR, CLASS_LABEL, DAYS_LABEL, "split")
     counts = {r["split"]: r["n"] for r in frame.groupBy("split").agg(F.count("*").alias("n")).collect()}
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n = partitions or fit_partitions(counts.get("train", 0), most)
+    n = partitions or fit_partitions(counts.get("train", 0))
     train_rows = fit_layout(frame.filter(F.col("split") == "train"), n).persist()
     test_rows = frame.filter(F.col("split") == "test").persist()
     try:

@@ -68,7 +68,7 @@ def model_param_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the seeded settings search and keep its trial table."""
     frame = training.model_frame(feature_table(spark, data_dir))
     rows = frame.filter(F.col("split") == "train").count()
-    n = training.fit_partitions(rows, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = training.fit_partitions(rows)
     train = training.fit_layout(frame.filter(F.col("split") == "train"), n).persist()
     test = frame.filter(F.col("split") == "test").persist()
     try:
