@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ SKETCH_BITS = 20
 #: Lines of a large bucket that are compared with as many others at a time, and columns of their shingle matrix.
 BLOCK, SHINGLES_AT_ONCE = 1000, 4096
 
+#: Lines are signed in slices of this many bytes, as signatures can take ten times the room of their lines.
+SIGNED_BYTES = 1 << 17
+
 #: Largest number of line keys that is sent to every executor.
 BROADCAST_KEYS = 2_000_000
 
@@ -73,6 +77,12 @@ def sketches(signatures: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)[:, 0]
 
 
+def _signed(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys and sketches of the lines."""
+    signatures = minhashes(lines, BANDS * BAND_SIZE)
+    return bands(signatures), sketches(signatures)
+
+
 def document_lines(documents: DataFrame) -> DataFrame:
     """doc_id, line_no, line in lower case without outer blanks, and its 64-bit key; blank lines are left out."""
     lines = documents.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -102,12 +112,12 @@ def _banded(lines: DataFrame) -> DataFrame:
         for batch in batches:
             _, first = np.unique(batch.column("key").to_numpy(), return_index=True)
             for piece in W.slices(batch.take(pa.array(first)), "line"):
-                signatures = minhashes(piece.column("line"), BANDS * BAND_SIZE)
-                found = bands(signatures).ravel()
+                signed = [_signed(part.column("line")) for part in W.slices(piece, "line", SIGNED_BYTES)]
+                found = np.concatenate([own for own, _ in signed]).ravel()
                 yield packed((found % np.uint64(parts)).astype(np.int32), {
                     "band": (found >> np.uint64(32)).astype(np.uint32),
                     "keys": np.repeat(piece.column("key").to_numpy(), BANDS),
-                    "sketch": np.repeat(sketches(signatures), BANDS),
+                    "sketch": np.repeat(np.concatenate([own for _, own in signed]), BANDS),
                 })
 
     def shared(rows: pa.Table) -> pa.Table:
@@ -141,14 +151,19 @@ def _shingle_sets(lines: pa.Array) -> list[np.ndarray]:
 
 
 def _all_links(rows: pa.Table) -> pa.Table:
-    """Links (a, b) within each group of the rows; groups share a call, since most have two or three lines."""
-    group = rows.column("group").to_numpy()
+    """Links (a, b) within each group of the rows; most have two or three lines, so many groups are read together."""
+    group, keys = rows.column("group").to_numpy(), rows.column("key").to_numpy()
+    lines = pa.concat_arrays(rows.column("line").cast(pa.large_string()).chunks)
     order = np.argsort(group, kind="stable")
-    cuts = np.flatnonzero(np.diff(group[order])) + 1
-    keys, first, number = np.unique(rows.column("key").to_numpy(), return_index=True, return_inverse=True)
-    different = pa.RecordBatch.from_arrays([rows.column("line").take(pa.array(first)).cast(pa.large_string()).combine_chunks()], ["line"])
-    sets = [found for piece in W.slices(different, "line") for found in _shingle_sets(piece.column("line"))]
-    found = [_links(keys[own], [sets[i] for i in own.tolist()]) for own in np.split(number[order], cuts)]
+    heads = np.flatnonzero(np.concatenate(([True], np.diff(group[order]) != 0)))
+    size = np.cumsum(pc.binary_length(lines).to_numpy()[order])[heads] // W.SLICE_BYTES
+    found = []
+    for own in np.split(np.arange(len(heads)), np.flatnonzero(np.diff(size)) + 1):
+        first, end = heads[own[0]], heads[own[-1] + 1] if own[-1] + 1 < len(heads) else len(order)
+        here = order[first:end]
+        different, once, number = np.unique(keys[here], return_index=True, return_inverse=True)
+        sets = _shingle_sets(lines.take(pa.array(here[once])))
+        found += [_links(different[ids], [sets[i] for i in ids.tolist()]) for ids in np.split(number, heads[own[1:]] - first)]
     return pa.table({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
 
 
