@@ -259,7 +259,7 @@ def round_trip(text: Column, table: bytes) -> Column:
     @F.arrow_udf("ids array<int>, decoded binary")
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids, data = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.binary())]
-        for part in W.slices(pa.RecordBatch.from_arrays([texts], ["text"])):
+        for part in W.slices(pa.RecordBatch.from_arrays([texts], ["text"]), size=W.SLICE_BYTES // 2):
             ids.append(_ids(part.column(0), vocabulary(table)))
             data.append(_bytes(ids[-1], vocabulary(table)))
         return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(data)], ["ids", "decoded"])
