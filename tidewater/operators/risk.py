@@ -2,7 +2,7 @@
 
 A shipment is at risk when it is late (delay_days > 0) or its tier is
 CRITICAL or HIGH. The scan's one-row summary is assembled from scalar
-subqueries over one at-risk set; the six most delayed rows come from an
+subqueries over shipment counts per order and delay; the six most delayed rows come from an
 ordered limit (a distributed top-k), never from a whole-group collect.
 """
 
@@ -13,10 +13,31 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.expressions import money_sum
 from tidewater.operators.decisions import priority_col
-from tidewater.operators.features import priority_inputs
+from tidewater.operators.features import buffer_stock_col, criticality_score_col, priority_inputs
 from tidewater.sources.star import Star
 
 
+def order_delay_counts(star: Star) -> DataFrame:
+    """Per order number and recorded delay: its shipments (n), and the order's vendor, value and priority tier.
+
+    All shipments of an order with the same delay have the same tier. Counting
+    them before the join leaves a few rows of a blanket order to shuffle.
+    """
+    counts = star.shipment_columns("po_number", "delay_days").groupBy("po_number", "delay_days").agg(F.count("*").alias("n"))
+    o = star.order_columns("po_number", "vendor_id", "material_id", "total_value").alias("o")
+    m = star.materials.select("material_id", "criticality", "safety_stock_days").alias("m")
+    days = F.coalesce(F.col("s.delay_days").cast("double"), F.lit(0.0))
+    return (
+        counts.alias("s").join(o, F.col("s.po_number") == F.col("o.po_number"), "left")
+        .join(m, F.col("o.material_id") == F.col("m.material_id"), "left")
+        .select(
+            "s.po_number", "s.n", "o.vendor_id", F.col("o.total_value").alias("order_value"), days.alias("days"),
+            priority_col(days, buffer_stock_col(F.col("m.safety_stock_days")), criticality_score_col(F.col("m.criticality"))).alias("priority"),
+            F.col("o.po_number").isNotNull().alias("has_order"),
+        )
+    )
+
+
 def at_risk_shipments(star: Star) -> DataFrame:
     tiered = priority_inputs(star).withColumn(
         "priority", priority_col(F.col("days"), F.col("buffer_stock"), F.col("criticality"))
@@ -48,13 +69,12 @@ def risk_scan_top(star: Star, k: int = 6) -> DataFrame:
 
 def morning_risk_scan(star: Star, k: int = 6) -> DataFrame:
     """One row: at-risk count, value at risk (per order and as written), tier counts, top k."""
-    risk = at_risk_shipments(star)
+    risk = order_delay_counts(star).where((F.col("days") > 0) | F.col("priority").isin("CRITICAL", "HIGH"))
     totals = risk.select(
         F.struct(
-            F.count("*").alias("n"),
-            F.coalesce(money_sum("order_value"), F.lit(0.0)).alias("as_written"),
-            F.count_if(F.col("priority") == "CRITICAL").alias("critical"),
-            F.count_if(F.col("priority") == "HIGH").alias("high"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+            F.coalesce(money_sum(F.col("order_value").cast("decimal(38,6)") * F.col("n")), F.lit(0.0)).alias("as_written"),
+            *[F.coalesce(F.sum(F.when(F.col("priority") == tier, F.col("n"))), F.lit(0)).alias(tier.lower()) for tier in ("CRITICAL", "HIGH")],
         )
     ).scalar()
     per_order = risk.groupBy("po_number").agg(F.first("order_value").alias("order_value"))
