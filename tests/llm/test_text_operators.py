@@ -200,6 +200,17 @@ def test_secrets_are_told_from_other_codes(spark):
     assert {r.is_secret for r in secrets.secret_findings(documents, labelled.limit(0)).collect()} == {None}
 
 
+def test_secrets_right_after_an_equals_sign(spark):
+    # All keys are made up for the test.
+    values = {
+        1: ("API_KEY=", "9f8a7b6c5d4e3f2a1b0c9d8e7f6a5b4c", ""), 2: ("get url?token=", "abcd1234efgh5678ijkl", "&page=2"),
+        3: ("export AWS_SECRET_ACCESS_KEY=", "wJalr7XUtnFEMI/K7MDENG/bPxRfiCYmadeupKEY", "\n"),
+        4: ("key: ", "bWFkZSB1cCBmb3IgdGhlIHRlc3Q1", "=="), 5: ("KEY=", "bWFkZSB1cCBmb3IgdGhlIHRlc3Q1", "=\nNEXT=1")}
+    rows = [(i, "".join(parts), "app.env") for i, parts in values.items()] + [(6, "A_LONG_VARIABLE_NAME=1", "app.env")]
+    found = secrets.candidates(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id, (r.before, r.candidate, r.after)) for r in found) == sorted(values.items())
+
+
 def test_empty_tables(spark, ranks):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")

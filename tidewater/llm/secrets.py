@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tidewater.config import materialize
 
-#: A run of 16 or more key characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+#: A run of 16 or more key characters with a digit among them. It may follow a "=", as in KEY=value.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
 
 #: Words near a credential, words near other long codes, and paths of made-up values.
 CREDENTIAL_WORDS = "token|secret|passw|pwd|api.?key|auth|credential|private|bearer"
