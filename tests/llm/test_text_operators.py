@@ -97,6 +97,24 @@ def test_similar_lines_keep_one(spark):
     assert kept[2].text.startswith("other ") and kept[3].text == "" and kept[4].text is None and kept[5].text == ""
 
 
+def test_short_similar_lines_meet_in_a_class(spark):
+    rng = random.Random(6)
+
+    def shingles(line):
+        return {line[i : i + 5] for i in range(len(line) - 4)}
+
+    texts = ["subscribe", "subscribe!"]
+    for n in range(1500):
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8 + n % 53))
+        texts += [line, line + "".join(rng.choices("0123456789", k=1 + n % 4))]
+    similar = [i for i in range(0, len(texts), 2)
+               if 5 * len(shingles(texts[i]) & shingles(texts[i + 1])) >= 4 * len(shingles(texts[i]) | shingles(texts[i + 1]))]
+    first = {r.doc_id: r.first_doc_id for r in lines.line_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    found = [i for i in similar if first[i + 1] == i]
+    assert len(similar) > 1000 and len(found) >= 0.99 * len(similar) and first[1] == 0
+    assert all(first[i + 1] == i + 1 for i in range(0, len(texts), 2) if i not in set(similar))
+
+
 def test_quality_rules(spark, texts):
     clean = {100 + i: " ".join(prose(50 + i, 80)) for i in range(120)}
     junk = {500: " ".join(w + "$$$" for w in prose(7, 80))}

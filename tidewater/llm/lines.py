@@ -22,6 +22,10 @@ SIMILARITY = 0.8
 #: A pair at a similarity of 0.8 shares none of 13 bands of 5 minima with a probability of 0.6 %, at 0.9 of 0.001 %.
 BANDS, BAND_SIZE = 13, 5
 
+#: Of each bin, the order in which the bins are asked for a minimum: itself first, then all others in an order of its own.
+BIN_ORDER = np.argsort(np.random.default_rng(11).random((BANDS * BAND_SIZE,) * 2) - 2 * np.eye(BANDS * BAND_SIZE), axis=1)
+BIN_VALUES = np.random.default_rng(12).integers(1, 2**63, BANDS * BAND_SIZE, dtype=np.uint64)
+
 #: Of the 64 bits of two lines' sketches, 6 differ on average at a similarity of 0.8, and next to never more than this.
 SKETCH_BITS = 20
 
@@ -35,12 +39,15 @@ SIGNED_BYTES = 1 << 17
 BROADCAST_KEYS = 2_000_000
 
 
-def minhashes(lines: pa.Array, bins: int) -> np.ndarray:
+def minhashes(lines: pa.Array) -> np.ndarray:
     """MinHash signatures by one permutation: each line's shingle hashes fall into bins, whose minima count.
 
-    An empty bin takes the minimum of the next filled one, marked by the distance.
+    An empty bin takes the minimum of the first filled one in an order of its
+    own. So one more shingle in a short line changes bins here and there, as
+    under independent hash functions, and not a run of neighbours.
     Every line must have at least one shingle of SHINGLE bytes.
     """
+    bins = len(BIN_ORDER)
     data, offsets = W.text_bytes(lines)
     values = W.BYTE_VALUES[data]
     rolling = np.zeros(len(values), np.uint64)
@@ -57,10 +64,15 @@ def minhashes(lines: pa.Array, bins: int) -> np.ndarray:
     empty = np.uint64(1 << 32)
     least = np.full(len(counts) * bins, empty)
     np.minimum.at(least, line * bins + bin_of, hashes & np.uint64(0xFFFFFFFF))
-    least = least.reshape(-1, bins)
-    filled = np.where(np.tile(least, 2) < empty, np.arange(2 * bins), 3 * bins)
-    source = np.minimum.accumulate(filled[:, ::-1], axis=1)[:, ::-1][:, :bins]
-    return W.mixed(np.take_along_axis(least, source % bins, axis=1) * np.uint64(4 * bins) + (source - np.arange(bins)).astype(np.uint64))
+    filled = least < empty
+    open_bins, source = np.flatnonzero(~filled), np.arange(len(least))
+    for turn in range(1, bins):
+        if not len(open_bins):
+            break
+        asked = open_bins - open_bins % bins + BIN_ORDER[open_bins % bins, turn]
+        source[open_bins] = asked
+        open_bins = open_bins[~filled[asked]]
+    return W.mixed(least[source].reshape(-1, bins) * np.uint64(W.BASE) + BIN_VALUES)
 
 
 def bands(signatures: np.ndarray) -> np.ndarray:
@@ -79,7 +91,7 @@ def sketches(signatures: np.ndarray) -> np.ndarray:
 
 def _signed(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Band keys and sketches of the lines."""
-    signatures = minhashes(lines, BANDS * BAND_SIZE)
+    signatures = minhashes(lines)
     return bands(signatures), sketches(signatures)
 
 
