@@ -137,6 +137,14 @@ def test_benchmark_items_are_found(spark):
     assert {r.doc_id for r in decontamination.without_benchmark(documents, benchmark).collect()} == {3, 5, 6, 7}
 
 
+def test_texts_shorter_than_their_benchmark_item(spark):
+    item = prose(27, 40)
+    documents = table(spark, {1: " ".join(item[:-2]), 2: " ".join(item[1:]), 3: " ".join(item[:20]), 4: " ".join(item[:33]), 5: " ".join(item[:32])})
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.similarity, r.first_word, r.n_words) for r in decontamination.benchmark_matches(documents, benchmark).collect()}
+    assert found == {1: (34 / 36, 0, 38), 2: (35 / 36, 0, 39), 4: (29 / 36, 0, 33)}
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.rank_table(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))

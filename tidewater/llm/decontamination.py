@@ -71,22 +71,24 @@ def _similarity(a: Counter, b: Counter) -> float:
     return both / (a.total() + b.total() - both)
 
 
-def _matches(hashes: np.ndarray, items: Items, similarity: float) -> dict[int, tuple[float, int]]:
-    """Items found in one text: the best similarity and its first shingle.
+def _matches(hashes: np.ndarray, items: Items, similarity: float) -> dict[int, tuple[float, int, int]]:
+    """Items found in one text: the best similarity, its first shingle and the number of shingles.
 
-    A window without any shingle of the benchmark has similarity 0, so only
-    stretches around such shingles are fingerprinted.
+    A text shorter than an item is one window. Only stretches with enough
+    shingles of the benchmark for the similarity are fingerprinted.
     """
-    found: dict[int, tuple[float, int]] = {}
+    found: dict[int, tuple[float, int, int]] = {}
     hits = np.flatnonzero(np.isin(hashes, items.vocabulary))
     for size, blocks in items.sizes.items():
-        if not len(hits) or size > len(hashes):
+        length = min(size, len(hashes))
+        # So many shingles must be common to reach the similarity, whatever the others are.
+        least = similarity * (length + size) / (1 + similarity) - 1e-6
+        if min(length, len(hits)) < least:
             continue
-        # A window this similar holds at least half of its shingles from the benchmark.
-        known = np.searchsorted(hits, np.arange(size, len(hashes) + 1)) - np.searchsorted(hits, np.arange(len(hashes) - size + 1))
-        starts = np.flatnonzero(known >= similarity * size / 2)
+        known = np.searchsorted(hits, np.arange(length, len(hashes) + 1)) - np.searchsorted(hits, np.arange(len(hashes) - length + 1))
+        starts = np.flatnonzero(known >= least)
         for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else ():
-            prints = window_fingerprints(hashes[run[0] : run[-1] + size], size)
+            prints = window_fingerprints(hashes[run[0] : run[-1] + length], length)
             for start, fingerprint in zip(run.tolist(), prints, strict=True):
                 near = {
                     hit for block, value in enumerate(fingerprint.reshape(1).view(np.uint8))
@@ -94,11 +96,11 @@ def _matches(hashes: np.ndarray, items: Items, similarity: float) -> dict[int, t
                 }
                 near = [item for item, own in near if (own ^ int(fingerprint)).bit_count() <= MAX_BITS]
                 if near:
-                    window = Counter(hashes[start : start + size].tolist())
+                    window = Counter(hashes[start : start + length].tolist())
                     for item in near:
                         score = _similarity(window, items.counts[item])
-                        if score >= similarity and score > found.get(item, (0, 0))[0]:
-                            found[item] = (score, start)
+                        if score >= similarity and score > found.get(item, (0, 0, 0))[0]:
+                            found[item] = (score, start, length)
     return found
 
 
@@ -106,7 +108,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, shingle_words:
     """Pairs of a document and a benchmark item that it contains, whole or nearly so.
 
     documents: doc_id and text; benchmark: item_id and text; other columns are
-    ignored. Windows as long as each item slide over every text. A window whose
+    ignored. Windows as long as each item slide over every text; a text shorter
+    than an item is one window. A window whose
     SimHash fingerprint is within 15 bits of an item's, by a search over the
     fingerprints' blocks, is compared with the item: they match if the weighted
     Jaccard similarity of their word shingles is ``similarity`` or more. Case
@@ -134,8 +137,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, shingle_words:
                     touched = np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(np.isin(hashes, items.vocabulary))))[begin]))
                     for i in touched.tolist():
                         doc_id = part.column("doc_id")[i].as_py()
-                        for item, (score, start) in _matches(hashes[begin[i] : begin[i + 1]], items, similarity).items():
-                            rows.append((doc_id, items.ids[item], score, start, items.counts[item].total() + shingle_words - 1))
+                        for item, (score, start, length) in _matches(hashes[begin[i] : begin[i + 1]], items, similarity).items():
+                            rows.append((doc_id, items.ids[item], score, start, length + shingle_words - 1))
                     columns = list(zip(*rows, strict=True)) or [[]] * 5
                     types = (pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32())
                     yield pa.RecordBatch.from_arrays(
