@@ -145,6 +145,14 @@ def test_texts_shorter_than_their_benchmark_item(spark):
     assert found == {1: (34 / 36, 0, 38), 2: (35 / 36, 0, 39), 4: (29 / 36, 0, 33)}
 
 
+def test_items_with_a_changed_word_are_found(spark):
+    items = {i: prose(1000 + i, 49) for i in range(1500)}
+    documents = table(spark, {i: " ".join([*item[:20], "changed", *item[21:]]) for i, item in items.items()})
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in decontamination.benchmark_matches(documents, benchmark).collect()}
+    assert found == {(i, i): 0.8 for i in items}
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.rank_table(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))

@@ -13,13 +13,9 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import words as W
 from tidewater.llm.quality import free_name
-from tidewater.llm.simhash import ball
 
-#: Fingerprints have eight blocks of eight bits. Two that differ in at most 15 bits
-#: differ in at most one bit in some block.
-BLOCKS = 8
-MAX_BITS = 15
-NEAR_BLOCK = np.array([[value ^ mask for mask in ball(8, 1)] for value in range(256)])
+#: Fingerprints have 64 bits. At a similarity of 0.8 about 10 differ, and next to never more than this.
+MAX_BITS = 23
 
 #: Items handled in one pass over the documents; each pass sends them to every executor.
 ITEMS_PER_PASS = 20_000
@@ -40,22 +36,20 @@ def shingle_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Items:
-    """The benchmark items of one pass: their shingles, and their fingerprints by block value."""
+    """The benchmark items of one pass: their shingles, and the numbers and fingerprints of those of each size."""
 
     def __init__(self, ids: list[int], texts: list[str | None], n: int):
         hashes, begin = shingle_hashes(pa.array(texts, pa.string()), n)
         self.vocabulary = np.unique(hashes)
-        self.ids, self.counts, self.sizes = [], [], defaultdict(lambda: [defaultdict(list) for _ in range(BLOCKS)])
+        self.ids, self.counts, sizes = [], [], defaultdict(list)
         for item, a, b in zip(ids, begin[:-1], begin[1:], strict=True):
             if a == b:
                 continue
             own = hashes[a:b]
-            fingerprint = window_fingerprints(own, b - a)
-            for block, value in enumerate(fingerprint.view(np.uint8)):
-                self.sizes[int(b - a)][block][int(value)].append((len(self.ids), int(fingerprint[0])))
+            sizes[int(b - a)].append((len(self.ids), window_fingerprints(own, b - a)[0]))
             self.ids.append(item)
             self.counts.append(Counter(own.tolist()))
-        self.sizes = {size: [dict(block) for block in blocks] for size, blocks in self.sizes.items()}
+        self.sizes = {size: (np.array([i for i, _ in of_size]), np.array([f for _, f in of_size], np.uint64)) for size, of_size in sizes.items()}
 
 
 def window_fingerprints(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -79,7 +73,7 @@ def _matches(hashes: np.ndarray, items: Items, similarity: float) -> dict[int, t
     """
     found: dict[int, tuple[float, int, int]] = {}
     hits = np.flatnonzero(np.isin(hashes, items.vocabulary))
-    for size, blocks in items.sizes.items():
+    for size, (numbers, fingerprints) in items.sizes.items():
         length = min(size, len(hashes))
         # So many shingles must be common to reach the similarity, whatever the others are.
         least = similarity * (length + size) / (1 + similarity) - 1e-6
@@ -90,11 +84,7 @@ def _matches(hashes: np.ndarray, items: Items, similarity: float) -> dict[int, t
         for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else ():
             prints = window_fingerprints(hashes[run[0] : run[-1] + length], length)
             for start, fingerprint in zip(run.tolist(), prints, strict=True):
-                near = {
-                    hit for block, value in enumerate(fingerprint.reshape(1).view(np.uint8))
-                    for close in NEAR_BLOCK[value].tolist() for hit in blocks[block].get(close, ())
-                }
-                near = [item for item, own in near if (own ^ int(fingerprint)).bit_count() <= MAX_BITS]
+                near = numbers[np.bitwise_count(fingerprints ^ fingerprint) <= MAX_BITS].tolist()
                 if near:
                     window = Counter(hashes[start : start + length].tolist())
                     for item in near:
@@ -110,9 +100,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, shingle_words:
     documents: doc_id and text; benchmark: item_id and text; other columns are
     ignored. Windows as long as each item slide over every text; a text shorter
     than an item is one window. A window whose
-    SimHash fingerprint is within 15 bits of an item's, by a search over the
-    fingerprints' blocks, is compared with the item: they match if the weighted
-    Jaccard similarity of their word shingles is ``similarity`` or more. Case
+    SimHash fingerprint is within 23 bits of an item's is compared with the
+    item: they match if the weighted Jaccard similarity of their word shingles
+    is ``similarity`` or more. Case
     and punctuation don't count. Null or wordless texts and items match
     nothing; an item repeated under several ids gives a row for each, and a
     repeated document row repeats its matches.
