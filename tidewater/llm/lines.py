@@ -32,6 +32,9 @@ SKETCH_BITS = 20
 #: Lines of a large bucket that are compared with as many others at a time, and columns of their shingle matrix.
 BLOCK, SHINGLES_AT_ONCE = 1000, 4096
 
+#: Rows of a group's similarity matrix that are turned into links at a time.
+ROWS_AT_ONCE = 128
+
 #: Lines are signed in slices of this many bytes, as signatures can take ten times the room of their lines.
 SIGNED_BYTES = 1 << 17
 
@@ -191,9 +194,15 @@ def _links(keys: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.nda
         here = (number >= low) & (number < low + SHINGLES_AT_ONCE)
         has[line[here], number[here] - low] = 1
         both += has @ has.T
-    # Whole numbers, so that a similarity of exactly 0.8 counts.
-    a, b = np.nonzero(np.triu(100 * both >= round(100 * SIMILARITY) * (sizes[:, None] + sizes - both), 1))
-    return unite(keys[a], keys[b])
+    # United by some rows at a time, as near copies of one line give a link per pair.
+    found = []
+    for first in range(0, len(sets), ROWS_AT_ONCE):
+        shared = both[first : first + ROWS_AT_ONCE]
+        # Whole numbers, so that a similarity of exactly 0.8 counts.
+        alike = 100 * shared >= round(100 * SIMILARITY) * (sizes[first : first + ROWS_AT_ONCE, None] + sizes - shared)
+        a, b = np.nonzero(np.triu(alike, first + 1))
+        found.append(unite(keys[a + first], keys[b]))
+    return found[0] if len(found) == 1 else unite(*(np.concatenate(ends) for ends in zip(*found, strict=True)))
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
