@@ -53,6 +53,11 @@ CASES = [
     ("carrier_performance", ["carrier_id"]),
     ("delivery_lead_time_by_lane", ["origin_port", "destination_plant"]),
     ("vendor_delay_trend", ["vendor_id", "month"]),
+    ("shipment_history", ["shipment_id", "version"]),
+    ("scenario_run_history", ["request_id"]),
+    ("process_flow", ["from_step", "to_step"]),
+    ("reference_check", ["child_column"]),
+    ("alternative_vendors", ["material_id", "vendor_id"]),
 ]
 
 SQL_NAME = {"shipment_features": "SHIPMENT_FEATURES_SQL"}

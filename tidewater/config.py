@@ -138,6 +138,7 @@ def workspace_for(spark: SparkSession, data_dir: str) -> Workspace:
 # ------------------------------------------------------------ versioned tables
 
 VERSION_LOG = "_versions"
+VERSION_SCHEMA = "path string, written_at timestamp, made_from string"
 
 
 def new_version_path(folder: str) -> str:
@@ -146,16 +147,16 @@ def new_version_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/v-{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def commit_version(spark: SparkSession, folder: str, version: str) -> str:
+def commit_version(spark: SparkSession, folder: str, version: str, made_from: str | None = None) -> str:
     """Make the complete ``version`` the current one of ``folder`` (an append to its log)."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(version, now)], "path string, written_at timestamp").write.mode("append").parquet(
+    spark.createDataFrame([(version, now, made_from)], VERSION_SCHEMA).write.mode("append").parquet(
         f"{folder.rstrip('/')}/{VERSION_LOG}"
     )
     return version
 
 
-def write_version(df: DataFrame, folder: str) -> str:
+def write_version(df: DataFrame, folder: str, made_from: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new version of the table at ``folder`` and return its path.
 
     Nothing is overwritten or removed. The rows go to a fresh folder, and only
@@ -163,23 +164,79 @@ def write_version(df: DataFrame, folder: str) -> str:
     table's version log; a reader sees the previous version or the new one,
     never a partly written one, and a job that fails mid-write leaves the
     table as it was. Expiring old versions is left to the storage's owner.
+    ``made_from`` names what the rows were derived from, so that a reader can
+    tell whether they are still up to date.
     """
     version = new_version_path(folder)
-    df.write.parquet(version)
-    return commit_version(df.sparkSession, folder, version)
+    df.write.partitionBy(*partition_by).parquet(version)
+    return commit_version(df.sparkSession, folder, version, made_from)
 
 
-def current_version(spark: SparkSession, folder: str) -> str | None:
-    """Path of the newest committed version of ``folder``; None when it has none."""
+def current_version(spark: SparkSession, folder: str, made_from: str | None = None) -> str | None:
+    """Path of the newest committed version of ``folder``; None when it has none.
+
+    With ``made_from``, also None when that version was made from anything else.
+    """
     try:
-        log_rows = spark.read.parquet(f"{folder.rstrip('/')}/{VERSION_LOG}")
-        row = log_rows.orderBy(F.col("written_at").desc(), F.col("path").desc()).select("path").first()
+        log_rows = spark.read.schema(VERSION_SCHEMA).parquet(f"{folder.rstrip('/')}/{VERSION_LOG}")
+        row = log_rows.orderBy(F.col("written_at").desc(), F.col("path").desc()).first()
     except AnalysisException:
         return None
-    return None if row is None else row["path"]
+    return None if row is None or made_from not in (None, row["made_from"]) else row["path"]
 
 
-def read_current(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The newest committed version of the table at ``folder``; None when it has none."""
-    path = current_version(spark, folder)
+def read_current(spark: SparkSession, folder: str, made_from: str | None = None) -> DataFrame | None:
+    """The newest committed version of the table at ``folder``; None as for :func:`current_version`."""
+    path = current_version(spark, folder, made_from)
     return None if path is None else spark.read.parquet(path)
+
+
+def source_stamp(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes when files under the paths are added, removed or written again.
+
+    Only the file listing is read, not the files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    mark = F.xxhash64("path", "length", "modificationTime")
+    found = files.select("path", "length", "modificationTime").agg(F.count("*"), F.coalesce(F.bit_xor(mark), F.lit(0))).first()
+    return f"{found[0]} files {found[1] & (2**64 - 1):016x}"
+
+
+# ------------------------------------------------------------ tables that grow by columns
+
+COLUMN_LOG = "_columns"
+
+
+def append_by_name(df: DataFrame, folder: str) -> None:
+    """Append rows to the table at ``folder``, matching columns by name.
+
+    Columns that the table lacks are added to it; earlier rows stay as they
+    are and read as NULL there. A column that comes back with another type is
+    refused. The columns are kept in a small log of their own, so that readers
+    need not open every file for its schema.
+    """
+    spark, folder = df.sparkSession, folder.rstrip("/")
+    held = dict(_columns(spark, folder))
+    new = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    for name, kind in new:
+        if held.get(name, kind) != kind:
+            raise ValueError(f"column {name} of {folder} is {held[name]}, not {kind}")
+    added = [(name, kind) for name, kind in new if name not in held]
+    if added:
+        spark.createDataFrame(added, "name string, kind string").coalesce(1).write.mode("append").parquet(f"{folder}/{COLUMN_LOG}")
+    df.write.mode("append").parquet(f"{folder}/rows")
+
+
+def _columns(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    try:
+        rows = spark.read.schema("name string, kind string").parquet(f"{folder}/{COLUMN_LOG}").distinct().collect()
+    except AnalysisException:
+        return []
+    return sorted((r["name"], r["kind"]) for r in rows)
+
+
+def read_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows that :func:`append_by_name` put in the table, with every column it ever got."""
+    folder = folder.rstrip("/")
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in _columns(spark, folder))
+    return spark.read.schema(schema).parquet(f"{folder}/rows")

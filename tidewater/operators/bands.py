@@ -55,6 +55,32 @@ def band_approx(df: DataFrame, keys: list[str], column: str) -> DataFrame:
         at(LOW_Q).alias("p5"), at(HIGH_Q).alias("p95"))
 
 
+def exact_percentiles(df: DataFrame, keys: list[str], column: str, shares: dict[str, float], width: float = 1.0) -> DataFrame:
+    """Percentiles by linear interpolation, per group of ``keys``, for values of any number and fineness.
+
+    ``percentile`` keeps a map of a group's values in one task. Here the rows
+    are counted in bins of ``width`` first, which tells the bins that hold the
+    wanted ranks; only their values are then counted one by one. NULL values
+    are left out, and keys must not be NULL.
+    """
+    values = df.select(*keys, F.col(column).cast("double").alias("_x")).where("_x IS NOT NULL").withColumn("_bin", F.floor(F.col("_x") / width))
+    group, bin_ = Window.partitionBy(*keys), Window.partitionBy(*keys, "_bin")
+    binned = values.groupBy(*keys, "_bin").agg(F.count("*").alias("_n")).withColumns({
+        "_upto": F.sum("_n").over(group.orderBy("_bin")), "_last": F.sum("_n").over(group) - 1})
+    ranks = F.array(*(
+        F.struct(F.lit(name).alias("name"), part.cast("long").alias("rank"), (F.col("_last") * F.lit(q)).alias("place"))
+        for name, q in shares.items() for part in (F.floor(F.col("_last") * F.lit(q)), F.ceil(F.col("_last") * F.lit(q)))))
+    wanted = binned.select("*", F.explode(F.array_distinct(ranks)).alias("_w")).where(
+        "_w.rank < _upto AND _w.rank >= _upto - _n").select(*keys, "_bin", (F.col("_upto") - F.col("_n")).alias("_before"), "_w")
+    bins = wanted.select(*keys, "_bin").distinct()
+    counted = values.join(bins, [*keys, "_bin"], "left_semi").groupBy(*keys, "_bin", "_x").agg(F.count("*").alias("_n"))
+    counted = counted.withColumn("_within", F.sum("_n").over(bin_.orderBy("_x")))
+    found = counted.join(wanted, [*keys, "_bin"]).where(
+        "_w.rank < _before + _within AND _w.rank >= _before + _within - _n").select(*keys, "_x", "_w.*")
+    weight = F.when(F.col("rank") == F.col("place"), 1.0).otherwise(1.0 - F.abs(F.col("rank") - F.col("place")))
+    return found.groupBy(*keys).agg(*(F.sum(F.when(F.col("name") == name, F.col("_x") * weight)).alias(name) for name in shares))
+
+
 def delay_band(star: Star, key: str = "route_id", column: str = "delay_days") -> DataFrame:
     return band(star.shipment_columns(key, column), [key], column)
 

@@ -68,14 +68,16 @@ def current_shipments(state: DataFrame) -> DataFrame:
     return state.filter(~F.col("is_deleted")).select(*SHIPMENT_FIELDS)
 
 
-def merge_into_table(spark, table_path: str, updates: DataFrame) -> DataFrame:
+def merge_into_table(spark, table_path: str, updates: DataFrame, snapshot: DataFrame | None = None, made_from: str | None = None) -> DataFrame:
     """Merge ``updates`` into the versioned shipment state at ``table_path``.
 
     The merged state is written as a new version of the table, so the merge
     never reads the files it writes, and a failed merge leaves the current
-    version in place.
+    version in place. A table without a version (or, with ``made_from``, one
+    that was made from another snapshot) starts from ``snapshot``.
     """
-    state = read_current(spark, table_path)
-    if state is None:
+    state = read_current(spark, table_path, made_from)
+    if state is None and snapshot is None:
         raise ValueError(f"no committed version of the shipment table at {table_path}")
-    return spark.read.parquet(write_version(apply_changes(state, updates), table_path))
+    state = initial_state(snapshot) if state is None else state
+    return spark.read.parquet(write_version(apply_changes(state, updates), table_path, made_from))

@@ -307,7 +307,36 @@ def priority_inputs(star: Star) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- layout for look-ups
+
+BUCKET_COLUMNS = ("buckets", "bucket")
+ROWS_PER_BUCKET = 1_000_000
+FEWEST_BUCKETS, MOST_BUCKETS = 8, 4096
+
+
+def bucket_of(shipment_id: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(shipment_id), F.lit(buckets)).cast("int")
+
+
+def in_buckets(features: DataFrame, rows: int) -> DataFrame:
+    """The feature rows dealt to buckets by shipment id and sorted by it, to be written in one folder per bucket.
+
+    The number of buckets follows the number of rows and is kept beside them.
+    A bucket of a very large table takes several tasks, each with its own range of ids.
+    """
+    buckets = min(max(rows // ROWS_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
+    dealt = features.withColumns({"buckets": F.lit(buckets), "bucket": bucket_of(F.col("shipment_id"), buckets)})
+    return dealt.repartitionByRange("bucket", "shipment_id").sortWithinPartitions("bucket", "shipment_id")
+
+
 def lookup_features(features: DataFrame, shipment_ids: DataFrame) -> DataFrame:
-    """Feature rows of the requested shipment ids (exact match), via a semi-join."""
+    """Feature rows of the requested shipment ids (exact match, one row per id found).
+
+    ``features`` is a table written from :func:`in_buckets`. Only bucket
+    numbers come to the driver; Spark then skips the folders of all others.
+    """
     ids = shipment_ids.select(F.col(shipment_ids.columns[0]).alias("shipment_id")).distinct()
-    return features.join(ids, "shipment_id", "left_semi").select("shipment_id", *MODEL_INPUTS)
+    first = features.select("buckets").first()
+    wanted = [] if first is None else [r[0] for r in ids.select(bucket_of(F.col("shipment_id"), first[0])).distinct().collect()]
+    held = features.where(F.col("bucket").isin(wanted))
+    return held.join(ids, "shipment_id", "left_semi").select("shipment_id", *MODEL_INPUTS)

@@ -11,13 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.config import workspace_for, write_version
-from tidewater.operators import bands, decisions, features, lookups, risk, scenarios, scorecards
+from tidewater.config import current_version, read_current, source_stamp, workspace_for, write_version
+from tidewater.operators import bands, decisions, features, flow, history, lookups, risk, scenarios, scorecards
+from tidewater.operators.alternatives import alternative_vendors as best_alternatives
 from tidewater.operators.changes import apply_changes, current_shipments, initial_state, merge_into_table
+from tidewater.operators.pending import pending_actions
+from tidewater.operators.references import write_reference_check
 from tidewater.operators.splits import hash_split as _hash_split
 from tidewater.operators.tracking import latest_tracking_event as _latest_event
 from tidewater.sources.requests import engine_requests
-from tidewater.sources.star import load_star, one_row_per_key, run_sql
+from tidewater.sources.catalog import raw_tables, run_sql_over
+from tidewater.sources.star import load_star, one_row_per_key
+
+# Tables that the shipment features are derived from.
+STAR_TABLES = (
+    "fct_shipment", "fct_purchase_order", "dim_vendor", "dim_material", "dim_plant", "dim_shipping_route", "dim_carrier")
 
 # Date the shipment snapshot was taken; order ages are measured to it.
 SNAPSHOT_DATE = "2027-01-01"
@@ -181,14 +189,36 @@ def shipment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir)
 
 
+def _feature_sources(spark: SparkSession, data_dir: str) -> str:
+    """What the feature table is made from: the state of its source files and the as-of date."""
+    return f"{source_stamp(spark, [f'{data_dir.rstrip("/")}/{name}.parquet' for name in STAR_TABLES])} as of {as_of_date(spark)}"
+
+
+def _write_features(spark: SparkSession, data_dir: str, made_from: str) -> str:
+    table = features.build_features(load_star(spark, data_dir), as_of=as_of_date(spark), keep_base=True)
+    rows = load_star(spark, data_dir).raw("fct_shipment").count()
+    return write_version(
+        features.in_buckets(table, rows), workspace_for(spark, data_dir).table("shipment_features"), made_from, features.BUCKET_COLUMNS)
+
+
 def build_shipment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the shipment_features table (base columns kept) and return its features."""
-    ws = workspace_for(spark, data_dir)
-    table = features.build_features(load_star(spark, data_dir), as_of=as_of_date(spark), keep_base=True)
-    version = write_version(table, ws.table("shipment_features"))
+    version = _write_features(spark, data_dir, _feature_sources(spark, data_dir))
     return spark.read.parquet(version).select(*features.FEATURE_COLUMNS)
 
 
+def feature_version(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the written feature table; built first when absent, or when its sources or the as-of date changed."""
+    made_from = _feature_sources(spark, data_dir)
+    path = workspace_for(spark, data_dir).table("shipment_features")
+    return current_version(spark, path, made_from) or _write_features(spark, data_dir, made_from)
+
+
+def shipment_feature_lookup(spark: SparkSession, data_dir: str, shipment_ids: DataFrame) -> DataFrame:
+    """Model inputs of the requested shipments, read from the buckets of the written feature table that hold them."""
+    return features.lookup_features(spark.read.parquet(feature_version(spark, data_dir)), shipment_ids)
+
+
 # ------------------------------------------------------------------ decisions
 
 def priority_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +319,8 @@ def vendor_scorecard_filtered(
 
 
 def run_sql_over_star(spark: SparkSession, data_dir: str, statement: str = EXAMPLE_STATEMENT) -> DataFrame:
-    return run_sql(load_star(spark, data_dir), statement)
+    """Rows of a caller's SQL statement over the raw tables."""
+    return run_sql_over(spark, statement, raw_tables(load_star(spark, data_dir)))
 
 
 # ------------------------------------------------------------------ bands and scenarios
@@ -322,6 +353,12 @@ def latest_scenario_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.latest_runs(engine_requests(load_star(spark, data_dir)))
 
 
+def scenario_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new history of all valid what-if runs with the parameters that each used."""
+    folder = workspace_for(spark, data_dir).run_dir("scenario_run_history")
+    return scenarios.append_runs(engine_requests(load_star(spark, data_dir)), folder).select(*scenarios.RUN_COLUMNS)
+
+
 def baseline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.baseline_kpis(load_star(spark, data_dir))
 
@@ -336,13 +373,29 @@ def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hash_split(load_star(spark, data_dir).shipment_columns())
 
 
+def _snapshot(spark: SparkSession, data_dir: str) -> str:
+    """State of the snapshot's files: tables kept from it start again when it changes."""
+    return source_stamp(spark, [f"{data_dir.rstrip('/')}/fct_shipment.parquet"])
+
+
 def upsert_shipment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed into the workspace's shipment table and return it."""
+    """Merge the change feed into the workspace's shipment table and return it.
+
+    The table goes on from its last state, with its deletions; it starts from
+    the snapshot when there is none, or when the snapshot was replaced.
+    """
     star = load_star(spark, data_dir)
-    path = workspace_for(spark, data_dir).table("shipments_current")
-    write_version(initial_state(star.raw("fct_shipment")), path)
-    state = merge_into_table(spark, path, star.raw("shipment_updates"))
-    return current_shipments(state)
+    path, made_from = workspace_for(spark, data_dir).table("shipments_current"), _snapshot(spark, data_dir)
+    return current_shipments(merge_into_table(spark, path, star.raw("shipment_updates"), star.raw("fct_shipment"), made_from))
+
+
+def shipment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the change feed into the workspace's shipment history and return every state."""
+    star = load_star(spark, data_dir)
+    path, made_from = workspace_for(spark, data_dir).table("shipment_history"), _snapshot(spark, data_dir)
+    held = read_current(spark, path, made_from)
+    held = history.initial_history(star.raw("fct_shipment")) if held is None else held
+    return history.states(spark.read.parquet(write_version(history.with_changes(held, star.raw("shipment_updates")), path, made_from)))
 
 
 def shipments_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,13 +431,33 @@ def append_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["log"].select(*LOG_COLUMNS)
 
 
+def queue_pending_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the queue of default actions for urgent shipments without a log row, and return it."""
+    queue = pending_actions(load_star(spark, data_dir), append_action_log(spark, data_dir))
+    return spark.read.parquet(write_version(queue, workspace_for(spark, data_dir).table("pending_actions")))
+
+
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidewater.operators.action_log import audit_trail as trail
 
     return trail(append_action_log(spark, data_dir))
 
 
-# ------------------------------------------------------------------ receipts and carriers
+def reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows by class for every reference between the raw tables; broken keys go to the table broken_references."""
+    path = workspace_for(spark, data_dir).table("broken_references")
+    return write_reference_check(load_star(spark, data_dir), lambda keys: write_version(keys, path))
+
+
+# ------------------------------------------------------------------ process, receipts, vendors and carriers
+
+def process_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flow.process_flow(load_star(spark, data_dir))
+
+
+def alternative_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return best_alternatives(load_star(spark, data_dir))
+
 
 def goods_receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidewater.operators.receipts import receipt_reconciliation

@@ -2,7 +2,9 @@
 
 Scoring jobs use the models saved by ``train_delay_models`` in the data
 set's workspace and train them first only when none are saved. Feature rows
-come from the written shipment feature table, built first when absent.
+come from the written shipment feature table. Stored features, predictions and
+recommendations are built first when absent, and again when what they were
+made from (source files, as-of date or models) has changed.
 """
 
 from __future__ import annotations
@@ -15,14 +17,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.config import read_current, workspace_for, write_version
+from tidewater.config import current_version, read_current, workspace_for, write_version
 from tidewater.functions.expressions import half_even
 from tidewater.models import attributions as shap
 from tidewater.models import drift
 from tidewater.models import training
 from tidewater.operators import decisions, scenarios
-from tidewater.operators.features import MODEL_INPUTS, build_features
-from tidewater.plans.jobs import as_of_date
+from tidewater.operators.features import BUCKET_COLUMNS, MODEL_INPUTS
+from tidewater.plans.jobs import feature_version
 from tidewater.sources.requests import param, parsed_requests
 from tidewater.sources.star import load_star
 
@@ -32,13 +34,8 @@ SCORE_COLUMNS = ("predicted_is_delayed_proba", "predicted_delay_days", "top_shap
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written shipment feature table (base columns kept); built when absent."""
-    path = workspace_for(spark, data_dir).table("shipment_features")
-    df = read_current(spark, path)
-    if df is None:
-        table = build_features(load_star(spark, data_dir), as_of=as_of_date(spark), keep_base=True)
-        df = spark.read.parquet(write_version(table, path))
-    return df
+    """The written shipment feature table (base columns kept); built when absent or outdated."""
+    return spark.read.parquet(feature_version(spark, data_dir)).drop(*BUCKET_COLUMNS)
 
 
 def _model_dir(spark: SparkSession, data_dir: str) -> str:
@@ -176,26 +173,40 @@ def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_by_month(scored)
 
 
+def _write_predictions(spark: SparkSession, data_dir: str) -> str:
+    made_from = f"{feature_version(spark, data_dir)} {saved_models(spark, data_dir).classifier_path}"
+    return write_version(
+        scored_features(spark, data_dir), workspace_for(spark, data_dir).table("delay_predictions"), made_from)
+
+
 def score_delay_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delay_predictions table (feature and base columns kept) and return the scores."""
+    return spark.read.parquet(_write_predictions(spark, data_dir)).select("shipment_id", *SCORE_COLUMNS)
+
+
+def prediction_version(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the delay_predictions table made from the present features and models."""
+    made_from = f"{feature_version(spark, data_dir)} {saved_models(spark, data_dir).classifier_path}"
     path = workspace_for(spark, data_dir).table("delay_predictions")
-    version = write_version(scored_features(spark, data_dir), path)
-    return spark.read.parquet(version).select("shipment_id", *SCORE_COLUMNS)
+    return current_version(spark, path, made_from) or _write_predictions(spark, data_dir)
 
 
 def delay_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = workspace_for(spark, data_dir).table("delay_predictions")
-    df = read_current(spark, path)
-    if df is None:
-        score_delay_predictions(spark, data_dir)  # writes the table
-        df = read_current(spark, path)
-    return df
+    return spark.read.parquet(prediction_version(spark, data_dir))
+
+
+def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommendations table made from the present predictions."""
+    path = workspace_for(spark, data_dir).table("recommendations")
+    held = read_current(spark, path, prediction_version(spark, data_dir))
+    return build_recommendations(spark, data_dir) if held is None else held.select(*decisions.RECOMMENDATION_COLUMNS)
 
 
 def build_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the recommendations table and log the rows per tier."""
     path = workspace_for(spark, data_dir).table("recommendations")
-    recs = decisions.recommend(delay_predictions(spark, data_dir))
+    made_from = prediction_version(spark, data_dir)
+    recs = decisions.recommend(spark.read.parquet(made_from))
     tiers = Observation("recommendation_tiers")
     recs = recs.observe(
         tiers,
@@ -203,7 +214,7 @@ def build_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("priority") == "HIGH").alias("high"),
         F.count_if(~F.col("priority").isin("CRITICAL", "HIGH")).alias("rest"),
     )
-    version = write_version(recs, path)
+    version = write_version(recs, path, made_from)
     log.info("recommendations per tier: %s", tiers.get)
     return spark.read.parquet(version).select(*decisions.RECOMMENDATION_COLUMNS)
 
@@ -244,8 +255,12 @@ def score_feature_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_whatif_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project every simulate request and append one record per request to the run log."""
     requests = load_star(spark, data_dir).raw("engine_requests")
+    return logged_whatif(requests, workspace_for(spark, data_dir).table("simulation_results"))
+
+
+def logged_whatif(requests: DataFrame, log_path: str) -> DataFrame:
+    """Project the simulate requests and append one record of each to the log at ``log_path``."""
     rows = scenarios.run_whatif(requests)
-    log_path = workspace_for(spark, data_dir).table("simulation_results")
     run_tag = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     per_request = rows.groupBy("request_id", "scenario").agg(
         F.to_json(

@@ -547,3 +547,112 @@ SELECT vendor_id, month, shipments, open_shipments, late_shipments, late_share,
        END AS late_share_change
 FROM a
 """
+
+
+# ------------------------------------------------------------------ kept tables and checks between tables
+
+SHIPMENT_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM shipment_updates),
+r AS (
+  SELECT *, NULL::BIGINT AS valid_from_seq, false AS gone FROM (SELECT DISTINCT * FROM fct_shipment)
+  UNION ALL
+  SELECT * EXCLUDE (change_seq, change_type), change_seq, change_type = 'DELETE' FROM c
+),
+h AS (
+  SELECT *, CAST(count(*) FILTER (WHERE NOT gone) OVER w AS INT) AS version, lead(valid_from_seq) OVER w AS valid_to_seq
+  FROM r WINDOW w AS (PARTITION BY shipment_id ORDER BY valid_from_seq NULLS FIRST)
+)
+SELECT * EXCLUDE (valid_from_seq, gone, version, valid_to_seq), version, valid_from_seq, valid_to_seq FROM h WHERE NOT gone
+"""
+
+
+def _used(name: str, default: float, *scenarios: str) -> str:
+    return f"CASE WHEN scenario IN {(*scenarios, '')} THEN {_num(name, default)} END AS {name}"
+
+
+SCENARIO_RUN_HISTORY_SQL = f"""
+WITH {_SIM}
+SELECT request_id, scenario, submitted_at,
+  {_used("pct_rerouted", 50, "carrier_switch")}, {_used("cost_multiplier", 3, "carrier_switch")},
+  {_used("split_pct", 30, "dual_source")}, {_used("secondary_otd", 90, "dual_source")},
+  {_used("buffer_days", 7, "buffer_stock")}, {_used("holding_cost_pct", 20, "buffer_stock")},
+  {_used("consolidation_pct", 25, "vendor_consolidation")},
+  {_used("base_delay", 7.5, "carrier_switch", "dual_source")},
+  {_used("base_cost", 1034700, "carrier_switch", "dual_source", "vendor_consolidation")},
+  {_used("base_otd", 58.3, "carrier_switch", "dual_source", "vendor_consolidation")},
+  {_used("production_stop_risk", 0.45, "buffer_stock")}, {_used("base_holding_cost", 185000, "buffer_stock")}
+FROM sp WHERE scenario IN ('carrier_switch', 'dual_source', 'buffer_stock', 'vendor_consolidation')
+"""
+
+PROCESS_FLOW_SQL = f"""
+WITH {_CLEAN},
+t AS (
+  SELECT s.shipment_id, CAST(o.order_date AS TIMESTAMP) AS happened, 0 AS kind, 0 AS event_id, '' AS gr_number, 'ORDERED' AS step
+  FROM s JOIN o ON s.po_number = o.po_number WHERE o.order_date IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT shipment_id, event_ts, 1, event_id, '', event_type FROM fct_shipment_event WHERE shipment_id IN (SELECT shipment_id FROM s)
+  UNION ALL
+  SELECT DISTINCT shipment_id, posted_at, 2, 0, gr_number, 'GOODS_RECEIPT' FROM fct_goods_receipt
+  WHERE movement_type = '101' AND shipment_id IN (SELECT shipment_id FROM s)
+),
+m AS (
+  SELECT shipment_id, step AS from_step, lead(step) OVER w AS to_step, (epoch_us(lead(happened) OVER w) - epoch_us(happened)) / 3.6e9 AS hours
+  FROM t WINDOW w AS (PARTITION BY shipment_id ORDER BY happened, kind, event_id, gr_number)
+)
+SELECT from_step, to_step, count(*) AS transitions, count(DISTINCT shipment_id) AS shipments, avg(hours) AS mean_hours,
+  quantile_cont(hours, 0.5) AS median_hours, quantile_cont(hours, 0.9) AS p90_hours
+FROM m WHERE to_step IS NOT NULL GROUP BY from_step, to_step
+"""
+
+
+def _reference(child: str, column: str, parent: str, key: str) -> str:
+    return f"""
+SELECT '{child}.{column}' AS child_column, '{parent}' AS parent_table, count(*) AS rows_checked,
+  count(*) FILTER (WHERE {column} IS NULL) AS null_keys,
+  count(*) FILTER (WHERE {column} IN (SELECT {key} FROM {parent})) AS matched,
+  count(*) FILTER (WHERE {column} NOT IN (SELECT {key} FROM {parent})
+    AND upper(trim({column})) IN (SELECT upper(trim({key})) FROM {parent})) AS matched_when_cleaned,
+  count(*) FILTER (WHERE upper(trim({column})) NOT IN (SELECT upper(trim({key})) FROM {parent})) AS broken
+FROM (SELECT DISTINCT * FROM {child})"""
+
+
+REFERENCE_CHECK_SQL = "\nUNION ALL".join((
+    _reference("dim_shipping_route", "destination_plant", "dim_plant", "plant_id"),
+    _reference("fct_purchase_order", "plant_id", "dim_plant", "plant_id"),
+    _reference("fct_goods_receipt", "plant_id", "dim_plant", "plant_id"),
+    _reference("fct_purchase_order", "vendor_id", "dim_vendor", "vendor_id"),
+    _reference("fct_purchase_order", "material_id", "dim_material", "material_id"),
+    _reference("fct_shipment", "route_id", "dim_shipping_route", "route_id"),
+    _reference("fct_shipment", "carrier_id", "dim_carrier", "carrier_id"),
+    _reference("fct_shipment_event", "carrier_id", "dim_carrier", "carrier_id"),
+    _reference("fct_shipment", "po_number", "fct_purchase_order", "po_number"),
+    _reference("fct_goods_receipt", "po_number", "fct_purchase_order", "po_number"),
+    _reference("action_entries", "po_number", "fct_purchase_order", "po_number"),
+    _reference("fct_shipment_event", "shipment_id", "fct_shipment", "shipment_id"),
+    _reference("fct_goods_receipt", "shipment_id", "fct_shipment", "shipment_id"),
+    _reference("action_entries", "shipment_id", "fct_shipment", "shipment_id"),
+))
+
+ALTERNATIVE_VENDORS_SQL = f"""
+WITH {_CLEAN},
+u AS (
+  SELECT material_id, vendor_id, count(*) AS orders FROM o
+  WHERE material_id IS NOT NULL AND vendor_id IS NOT NULL GROUP BY material_id, vendor_id
+)
+SELECT u.material_id, u.vendor_id, u.orders, v.on_time_delivery_pct AS vendor_otd_pct, count(a.vendor_id) AS alternatives,
+  first(a.vendor_id ORDER BY a.on_time_delivery_pct DESC NULLS LAST, a.risk_score NULLS LAST, a.vendor_id) AS best_vendor_id,
+  first(a.on_time_delivery_pct ORDER BY a.on_time_delivery_pct DESC NULLS LAST, a.risk_score NULLS LAST, a.vendor_id) AS best_vendor_otd_pct
+FROM u LEFT JOIN dim_vendor v ON u.vendor_id = v.vendor_id
+LEFT JOIN (SELECT u.material_id, d.* FROM u JOIN dim_vendor d ON u.vendor_id = d.vendor_id) a
+  ON a.material_id = u.material_id AND a.vendor_id <> u.vendor_id
+GROUP BY u.material_id, u.vendor_id, u.orders, v.on_time_delivery_pct
+"""
+
+DERIVED_TABLE_SIZES_SQL = f"""
+WITH {_LOG}
+SELECT t.table_name, CASE t.table_name
+  WHEN 'action_log' THEN (SELECT count(*) FROM log)
+  WHEN 'simulation_results' THEN (SELECT count(*) FROM engine_requests WHERE action IS NULL OR action = 'simulate')
+  ELSE (SELECT count(DISTINCT shipment_id) FROM fct_shipment) END AS row_count
+FROM (VALUES ('shipment_features'), ('delay_predictions'), ('recommendations'), ('action_log'), ('simulation_results')) t(table_name)
+"""

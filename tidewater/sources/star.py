@@ -60,6 +60,15 @@ class Star:
             return one_row_per_key(df, key, columns)
         return df if columns is None else df.select(*columns)
 
+    def view(self, name: str) -> DataFrame:
+        """The table with exact copies removed, for callers that use only some columns.
+
+        One row is picked per key, so Spark reads the key and the columns in use,
+        where a DISTINCT would read and compare them all.
+        """
+        key = COPY_KEYS.get(name)
+        return self.raw(name).dropDuplicates([key]) if key else self.raw(name)
+
     def shipment_columns(self, *columns: str) -> DataFrame:
         return self.table("fct_shipment", list(columns))
 
@@ -97,27 +106,3 @@ class Star:
 
 def load_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(spark, data_dir)
-
-
-STAR_VIEWS = (
-    "fct_shipment",
-    "fct_purchase_order",
-    "dim_vendor",
-    "dim_material",
-    "dim_shipping_route",
-    "dim_carrier",
-    "dim_plant",
-)
-
-
-def register_views(star: Star) -> list[str]:
-    """Register the shipment, order and master tables as temporary views."""
-    for name in STAR_VIEWS:
-        star.table(name).createOrReplaceTempView(name)
-    return list(STAR_VIEWS)
-
-
-def run_sql(star: Star, statement: str) -> DataFrame:
-    """Run a caller's SQL statement over the registered star views."""
-    register_views(star)
-    return star.spark.sql(statement)
