@@ -61,6 +61,31 @@ def test_history_job_takes_in_a_replayed_feed(spark, sf001):
     assert lasting.exceptAll(jobs.upsert_shipment_changes(spark, sf001)).isEmpty()
 
 
+def test_statistics_follow_changes(spark, monkeypatch):
+    rnd = random.Random(7)
+
+    def row(i):
+        # made-up shipments on few routes and orders, so that groups lose and gain members
+        return shipment(f"S{i}", f"PO-{rnd.randint(1, 9)}", route=rnd.choice(["R1", "R2", None]), delay=rnd.choice([None, 0, 3, 8]))
+
+    snapshot = [row(i) for i in range(25)]
+    feed = []
+    for seq in range(1, 60):
+        i = rnd.randint(0, 32)
+        feed.append((seq, "DELETE", f"S{i}", *[None] * 11, T(2027, 1, 2)) if rnd.random() < 0.4 else (seq, "UPSERT", *row(i)[:-1], T(2027, 1, 2)))
+    orders = [order(f"PO-{i}", vendor=f"V{i % 3}", value=None if i % 4 == 0 else i / 3) for i in range(1, 8)]
+    folder = write_star(spark, {"fct_shipment": snapshot + snapshot[:3], "fct_purchase_order": orders, "shipment_updates": feed})
+    monkeypatch.setattr(jobs, "MOST_PARTS", 3)
+    rnd.shuffle(feed)
+    for batch in (feed[:9], feed[9:30], feed[:9], feed[20:50], feed[30:], feed):
+        found = jobs.refresh_shipment_features(spark, folder, spark.createDataFrame(batch, schema_of("shipment_updates")))
+    afresh = write_star(spark, {
+        "fct_shipment": [tuple(r) for r in jobs.upsert_shipment_changes(spark, folder).collect()], "fct_purchase_order": orders})
+    want = jobs.shipment_features(spark, afresh)
+    assert found.columns == want.columns
+    assert_same(found.collect(), want.collect(), want.columns, ["shipment_id"])
+
+
 def test_versions_know_what_they_were_made_from(spark, scratch):
     df = spark.range(3)
     df.write.parquet(f"{scratch}/source/a.parquet")

@@ -141,3 +141,17 @@ def test_ingest_matches_columns_by_the_files_own_names(spark, scratch, fmt):
     assert ingested("missing", ["plant_id"], ("PL1",)) == ("SUCCESS", ("PL1", None))
     assert ingested("clashing", ["plant_id", "plant_id "], ("PL1", "PL2"))[0] == "FAILED"
     assert ingested("foreign", ["a", "b"], ("PL1", "PL2"))[0] == "FAILED"
+
+
+def test_csv_files_are_read_by_their_own_headers(spark, scratch):
+    import os
+
+    # Made-up export in three files: other column order, a column missing, and nothing at all.
+    os.makedirs(f"{scratch}/csv/dim_plant.csv")
+    for name, text in (("a", "plant_id,plant_name\nPL1,North\n"), ("b", "Plant_Name, PLANT_ID\nSouth,PL2\n"), ("c", "plant_id\nPL3\n"), ("d", "")):
+        with open(f"{scratch}/csv/dim_plant.csv/{name}.csv", "w") as file:
+            file.write(text)
+    status = ingest_raw_tables(spark, f"{scratch}/csv", f"{scratch}/raw", tables=("dim_plant",), fmt="csv").first()
+    rows = read_current(spark, f"{scratch}/raw/dim_plant").collect()
+    assert status.row_count == 3 and {(r.plant_id, r.plant_name, r._source_file[-5:]) for r in rows} == {
+        ("PL1", "North", "a.csv"), ("PL2", "South", "b.csv"), ("PL3", None, "c.csv")}

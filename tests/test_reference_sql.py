@@ -53,6 +53,7 @@ CASES = [
     ("carrier_performance", ["carrier_id"]),
     ("delivery_lead_time_by_lane", ["origin_port", "destination_plant"]),
     ("vendor_delay_trend", ["vendor_id", "month"]),
+    ("refresh_shipment_features", ["shipment_id"]),
     ("shipment_history", ["shipment_id", "version"]),
     ("scenario_run_history", ["request_id"]),
     ("process_flow", ["from_step", "to_step"]),

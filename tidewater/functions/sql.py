@@ -7,8 +7,9 @@ is pushed below its aggregates to the scans.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.config import read_current, workspace_for
 from tidewater.operators import lookups, risk, scenarios, scorecards
 from tidewater.sources.star import load_star
 
@@ -19,6 +20,13 @@ VIEWS = {
     "tidewater_morning_risk_scan": risk.morning_risk_scan,
 }
 
+# Views whose rows show a shipment and get its recommendation.
+RECOMMENDED_VIEWS = ("tidewater_po_analysis", "tidewater_shipment_analysis")
+NO_RECOMMENDATIONS = (
+    "shipment_id string, priority string, predicted_delay_days double, summary string, rationale string, "
+    "recommended_actions array<struct<action_id:string,label:string,is_default:boolean>>"
+)
+
 GET_PO_ANALYSIS = """
 CREATE OR REPLACE TEMPORARY FUNCTION get_po_analysis(po_number_input STRING)
 RETURNS STRING
@@ -63,11 +71,23 @@ FUNCTIONS = {
 }
 
 
-def register_functions(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register the views and the temporary SQL functions for the data set."""
+def register_functions(spark: SparkSession, data_dir: str, recommendations: DataFrame | None = None) -> list[str]:
+    """Register the views and the temporary SQL functions for the data set.
+
+    Orders and shipments come with the recommendation of their shipment. The
+    recommendations default to the newest ones that were written; as long as
+    there are none, their fields are NULL.
+    """
     star = load_star(spark, data_dir)
+    if recommendations is None:
+        recommendations = read_current(spark, workspace_for(spark, data_dir).table("recommendations"))
+    if recommendations is None:
+        recommendations = spark.createDataFrame([], NO_RECOMMENDATIONS)
     for name, build in VIEWS.items():
-        build(star).createOrReplaceTempView(name)
+        rows = build(star)
+        if name in RECOMMENDED_VIEWS:
+            rows = lookups.with_recommendation(rows, recommendations)
+        rows.createOrReplaceTempView(name)
     for ddl in FUNCTIONS.values():
         spark.sql(ddl)
     return list(FUNCTIONS)

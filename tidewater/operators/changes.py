@@ -42,7 +42,12 @@ def newest_changes(updates: DataFrame) -> DataFrame:
 
 def apply_changes(state: DataFrame, updates: DataFrame) -> DataFrame:
     """New state after ``updates``; a change older than the applied one is ignored."""
-    ch = newest_changes(updates).alias("c")
+    return apply_newest(state, newest_changes(updates))
+
+
+def apply_newest(state: DataFrame, newest: DataFrame) -> DataFrame:
+    """New state from the newest change of each shipment."""
+    ch = newest.alias("c")
     st = state.alias("t")
     j = st.join(ch, F.col("t.shipment_id") == F.col("c.shipment_id"), "full_outer")
     newer = F.col("c.change_seq").isNotNull() & (

@@ -165,6 +165,13 @@ def _order_shipment_stats(star: Star) -> DataFrame:
     )
 
 
+def sample_deviation(n: Column, total: Column, squares: Column) -> Column:
+    """Sample standard deviation from exact integer sums: sqrt((n*squares - total^2) / (n (n-1)))."""
+    n_, total_, squares_ = (c.cast("decimal(38,0)") for c in (n, total, squares))
+    num = n_ * squares_ - total_ * total_
+    return F.sqrt(F.when(n >= 2, num.cast("double") / (n.cast("double") * (n - 1).cast("double"))))
+
+
 def vendor_delay_stats(star: Star) -> DataFrame:
     """Per order vendor (NULL vendor and unmatched orders one group).
 
@@ -174,14 +181,8 @@ def vendor_delay_stats(star: Star) -> DataFrame:
     per_order = _order_shipment_stats(star).alias("a")
     o = star.order_columns("po_number", "vendor_id", "total_value").alias("o")
     keyed = per_order.join(o, F.col("a.po_number") == F.col("o.po_number"), "left")
-    n = F.sum("n_delay")
-    sx = F.sum("sum_delay")
-    sxx = F.sum("sum_sq_delay")
-    # Sample variance from exact integer sums: (n*sxx - sx^2) / (n (n-1)).
-    num = n.cast("decimal(38,0)") * sxx.cast("decimal(38,0)") - sx.cast("decimal(38,0)") * sx.cast("decimal(38,0)")
-    var = F.when(n >= 2, num.cast("double") / (n.cast("double") * (n - 1).cast("double")))
     return keyed.groupBy(F.col("o.vendor_id").alias("vendor_id")).agg(
-        F.sqrt(var).alias("vendor_delay_std"),
+        sample_deviation(F.sum("n_delay"), F.sum("sum_delay"), F.sum("sum_sq_delay")).alias("vendor_delay_std"),
         money_sum(F.col("o.total_value").cast("decimal(38,6)") * F.col("a.n_ship")).alias(
             "vendor_total_spend"
         ),
@@ -230,6 +231,7 @@ def build_features(
     as_of: str | dt.date | Column | None = None,
     leave_one_out: bool = False,
     keep_base: bool = False,
+    statistics: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """The per-shipment feature table.
 
@@ -237,16 +239,18 @@ def build_features(
     ``leave_one_out`` replaces the route mean by the mean over the other
     shipments of the route, so the feature does not contain the row's label.
     ``keep_base`` keeps the 31 star-join columns beside the features.
+    ``statistics`` gives the figures per route and per vendor where they are
+    kept already (see :mod:`tidewater.operators.statistics`).
     """
     base = base_matrix(star)
+    route_stats, vendor_stats = statistics or (route_delay_stats(star), vendor_delay_stats(star))
     routed = (
-        with_route_avg_loo(base, route_delay_stats(star)).withColumnRenamed(
+        with_route_avg_loo(base, route_stats).withColumnRenamed(
             "route_avg_delay_loo", "route_avg_delay"
         )
         if leave_one_out
-        else with_route_avg(base, route_delay_stats(star))
+        else with_route_avg(base, route_stats)
     )
-    vendor_stats = vendor_delay_stats(star)
     vendored = _attach(routed, vendor_stats, "vendor_id")
     month = ship_month_col(F.col("ship_date"), F.col("order_date"))
     feats = vendored.withColumns(

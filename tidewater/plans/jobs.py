@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.config import current_version, read_current, source_stamp, workspace_for, write_version
-from tidewater.operators import bands, decisions, features, flow, history, lookups, risk, scenarios, scorecards
+from tidewater.config import (
+    commit_version, current_version, materialize, new_version_path, read_current, source_stamp, workspace_for, write_version)
+from tidewater.operators import bands, decisions, features, flow, history, lookups, risk, scenarios, scorecards, statistics
 from tidewater.operators.alternatives import alternative_vendors as best_alternatives
-from tidewater.operators.changes import apply_changes, current_shipments, initial_state, merge_into_table
+from tidewater.operators.changes import (
+    apply_changes, apply_newest, current_shipments, initial_state, merge_into_table, newest_changes)
 from tidewater.operators.pending import pending_actions
 from tidewater.operators.references import write_reference_check
 from tidewater.operators.splits import hash_split as _hash_split
 from tidewater.operators.tracking import latest_tracking_event as _latest_event
 from tidewater.sources.requests import engine_requests
 from tidewater.sources.catalog import raw_tables, run_sql_over
-from tidewater.sources.star import load_star, one_row_per_key
+from tidewater.sources.star import Star, load_star, one_row_per_key
 
 # Tables that the shipment features are derived from.
 STAR_TABLES = (
@@ -194,11 +196,23 @@ def _feature_sources(spark: SparkSession, data_dir: str) -> str:
     return f"{source_stamp(spark, [f'{data_dir.rstrip("/")}/{name}.parquet' for name in STAR_TABLES])} as of {as_of_date(spark)}"
 
 
+def _feature_rows(star: Star, sums: DataFrame) -> DataFrame:
+    """The feature table in its written layout, from the tables and the sums per route and vendor."""
+    table = features.build_features(
+        star, as_of=as_of_date(star.spark), keep_base=True, statistics=statistics.feature_statistics(sums))
+    return features.in_buckets(table, star.raw("fct_shipment").count())
+
+
+def _all_sums(star: Star) -> DataFrame:
+    return statistics.group_sums(
+        star.shipment_columns("po_number", "route_id", "delay_days"), star.order_columns("vendor_id", "total_value"))
+
+
 def _write_features(spark: SparkSession, data_dir: str, made_from: str) -> str:
-    table = features.build_features(load_star(spark, data_dir), as_of=as_of_date(spark), keep_base=True)
-    rows = load_star(spark, data_dir).raw("fct_shipment").count()
-    return write_version(
-        features.in_buckets(table, rows), workspace_for(spark, data_dir).table("shipment_features"), made_from, features.BUCKET_COLUMNS)
+    """Write the feature table; the shipments are read for the group sums and once more for the rows."""
+    star = load_star(spark, data_dir)
+    table = _feature_rows(star, materialize(_all_sums(star)))
+    return write_version(table, workspace_for(spark, data_dir).table("shipment_features"), made_from, features.BUCKET_COLUMNS)
 
 
 def build_shipment_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,6 +403,49 @@ def upsert_shipment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_shipments(merge_into_table(spark, path, star.raw("shipment_updates"), star.raw("fct_shipment"), made_from))
 
 
+# Difference tables that are summed up into one when a refresh finds as many.
+MOST_PARTS = 50
+
+
+def refresh_shipment_features(spark: SparkSession, data_dir: str, updates: DataFrame | None = None) -> DataFrame:
+    """Take a batch of shipment changes into the kept features and return all of them.
+
+    The changes default to the data set's change feed. A version of the kept
+    table holds the shipments, their features, and the names of the tables of
+    sums that its route and vendor statistics add up from. A batch adds one such table, with
+    rows only for the routes and vendors that it touches; no group is counted
+    again. Every feature row is written anew, as each holds the overall spend.
+    A batch without any new change leaves the version as it is.
+    """
+    star = load_star(spark, data_dir)
+    folder = workspace_for(spark, data_dir).table("refreshed_features")
+    made_from = _feature_sources(spark, data_dir)
+    held = current_version(spark, folder, made_from)
+    newest = newest_changes(star.raw("shipment_updates") if updates is None else updates)
+    version = new_version_path(folder)
+    if held is None:
+        state, parts = initial_state(star.raw("fct_shipment")), [f"{version}/all"]
+        _all_sums(star).write.parquet(parts[0])
+    else:
+        state = spark.read.parquet(f"{held}/shipments")
+        parts = [row["part"] for row in spark.read.parquet(f"{held}/parts").collect()]
+    changed = materialize(statistics.changed_shipments(state, newest))
+    if held is not None and changed.isEmpty():
+        return spark.read.parquet(f"{held}/features").select(*features.FEATURE_COLUMNS)
+    if len(parts) >= MOST_PARTS:
+        statistics.summed(spark.read.parquet(*parts)).write.parquet(f"{version}/all")
+        parts = [f"{version}/all"]
+    statistics.group_sums(changed, star.order_columns("vendor_id", "total_value"), F.col("sign")).write.parquet(f"{version}/changes")
+    parts.append(f"{version}/changes")
+    apply_newest(state, newest).write.parquet(f"{version}/shipments")
+    now = star.with_table("fct_shipment", current_shipments(spark.read.parquet(f"{version}/shipments")))
+    sums = materialize(statistics.summed(spark.read.parquet(*parts)))
+    _feature_rows(now, sums).write.partitionBy(*features.BUCKET_COLUMNS).parquet(f"{version}/features")
+    spark.createDataFrame([(part,) for part in parts], "part string").write.parquet(f"{version}/parts")
+    commit_version(spark, folder, version, made_from)
+    return spark.read.parquet(f"{version}/features").select(*features.FEATURE_COLUMNS)
+
+
 def shipment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the change feed into the workspace's shipment history and return every state."""
     star = load_star(spark, data_dir)

@@ -656,3 +656,7 @@ SELECT t.table_name, CASE t.table_name
   ELSE (SELECT count(DISTINCT shipment_id) FROM fct_shipment) END AS row_count
 FROM (VALUES ('shipment_features'), ('delay_predictions'), ('recommendations'), ('action_log'), ('simulation_results')) t(table_name)
 """
+
+# The feature table over the shipments as they are after all changes.
+REFRESH_SHIPMENT_FEATURES_SQL = SHIPMENT_FEATURES_SQL.replace(
+    "s AS (SELECT DISTINCT * FROM fct_shipment)", f"s AS ({UPSERT_SHIPMENT_CHANGES_SQL})")

@@ -42,6 +42,11 @@ class Star:
     spark: SparkSession
     data_dir: str
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _unique: set[str] = field(default_factory=set, repr=False)
+
+    def with_table(self, name: str, rows: DataFrame) -> Star:
+        """The same tables with ``rows``, which hold no copies, in place of one of them."""
+        return Star(self.spark, self.data_dir, {**self._cache, name: rows}, {*self._unique, name})
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -56,9 +61,9 @@ class Star:
         """
         df = self.raw(name)
         key = COPY_KEYS.get(name)
-        if key:
+        if key and name not in self._unique:
             return one_row_per_key(df, key, columns)
-        return df if columns is None else df.select(*columns)
+        return df if columns is None else df.select(*dict.fromkeys([*([key] if key else []), *columns]))
 
     def view(self, name: str) -> DataFrame:
         """The table with exact copies removed, for callers that use only some columns.
