@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.bpe import Vocabulary, vocabulary
+from tidewater.llm.words import slices
 
 #: No piece goes on across a single blank between two words.
 SINGLE_BLANK = re.compile(r" (?<=\S )(?=\S)")
@@ -30,6 +31,7 @@ MOST_IN_LEAF = 16 * LEAF
 BROADCAST_EDITS = 200_000
 
 TREE = "chars array<int>, tokens array<int>"
+TREE_TYPE = pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
 
 
 def leaves(text: str) -> list[str]:
@@ -114,9 +116,7 @@ def edited(text: str, tree: Tree, edits: list[dict], known: Vocabulary) -> tuple
 def with_tree(text: Column, table: bytes) -> Column:
     """The tree of a text (struct of chars and tokens); a null text is empty. table: the file of merge ranks."""
 
-    @F.arrow_udf(TREE)
-    def plant(texts: pa.Array) -> pa.Array:
-        known = vocabulary(table)
+    def planted(texts: pa.Array, known: Vocabulary) -> pa.Array:
         parts = [leaves(text or "") for text in texts.to_pylist()]
         ends = known.encode(pa.array([leaf for text in parts for leaf in text], pa.string()))[1]
         out, at = [], 0
@@ -124,7 +124,13 @@ def with_tree(text: Column, table: bytes) -> Column:
             tree = Tree.of([len(p) for p in text], np.diff(ends[at : at + len(text) + 1]).tolist())
             out.append({"chars": tree.chars, "tokens": tree.tokens})
             at += len(text)
-        return pa.array(out, pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))]))
+        return pa.array(out, TREE_TYPE)
+
+    @F.arrow_udf(TREE)
+    def plant(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        parts = [planted(part.column(0), vocabulary(table)) for part in slices(batch)]
+        return pa.concat_arrays(parts) if parts else pa.array([], TREE_TYPE)
 
     return plant(text)
 
