@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.config import materialize
 from tidewater.operators.features import MODEL_INPUTS
 
 PSI_BINS = 10
@@ -44,13 +45,14 @@ def drift_by_month(scored: DataFrame, train_filter: Column | None = None) -> Dat
     (default: split is train).
     """
     is_train = F.col("split") == "train" if train_filter is None else train_filter
-    rows = scored.select(
+    # Five aggregates follow; the rows are scored once for all of them.
+    rows = materialize(scored.select(
         F.trunc(F.coalesce(F.col("ship_date"), F.col("order_date")), "month").alias("month"),
         is_train.alias("_train"),
         probability_bin(F.col("probability")).alias("bin"),
         "probability",
         *MODEL_INPUTS,
-    )
+    ))
     train = rows.filter("_train")
     ref = train.select(
         F.struct(

@@ -462,7 +462,8 @@ def shipments_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_tracking_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _latest_event(load_star(spark, data_dir).table("fct_shipment_event"))
+    columns = ["shipment_id", "event_type", "event_ts", "location", "received_at"]
+    return _latest_event(load_star(spark, data_dir).table("fct_shipment_event", columns))
 
 
 def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
