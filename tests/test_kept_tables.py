@@ -1,5 +1,6 @@
 """Tables that jobs keep over time: histories, queues, catalogues, look-ups and event ingest."""
 
+import json
 import random
 import tempfile
 
@@ -14,7 +15,7 @@ from tidewater.operators.action_log import LOG_COLUMNS, LOG_SCHEMA
 from tidewater.operators.bands import exact_percentiles
 from tidewater.operators.changes import apply_changes, current_shipments, initial_state
 from tidewater.operators.pending import pending_actions
-from tidewater.plans import derived, jobs
+from tidewater.plans import derived, jobs, modeling
 from tidewater.plans import reference_sql as ref
 from tidewater.sources.schemas import schema_of
 from tidewater.sources.star import load_star
@@ -188,3 +189,16 @@ def test_sql_over_derived_tables(spark):
     own = spark.createDataFrame([("A1", "S1")], "action_id string, shipment_id string")
     assert derived.query_derived_tables(spark, folder, statement, {"Action_Log": own}).collect() == [("S1", "A1", 7.0, 0)]
     assert derived.query_derived_tables(spark, folder, statement).collect() == [("S1", None, 7.0, 0)]
+
+
+def test_each_whatif_run_is_logged(spark, scratch):
+    # Made-up requests: a default scenario, an unknown one, cut-off parameters, and another action.
+    rows = [(1, None, None), (2, "simulate", '{"scenario": "teleport"}'), (3, "simulate", '{"scen'), (4, "kpis", None)]
+    requests = spark.createDataFrame([(*r, T(2026, 1, 1)) for r in rows], schema_of("engine_requests"))
+    for _ in range(2):
+        modeling.logged_whatif(requests, f"{scratch}/log")
+    log = spark.read.parquet(f"{scratch}/log").collect()
+    assert len({r.simulation_id for r in log}) == len(log) == 6
+    assert sorted(r.scenario_name for r in log) == ["carrier_switch"] * 2 + ["invalid"] * 2 + ["teleport"] * 2
+    assert {r.input_parameters for r in log} == {"{}", rows[1][2], rows[2][2]} and all(r.executed_at for r in log)
+    assert all("otd_pct" in json.loads(r.simulation_results) for r in log if r.scenario_name == "carrier_switch")

@@ -59,6 +59,7 @@ CASES = [
     ("process_flow", ["from_step", "to_step"]),
     ("reference_check", ["child_column"]),
     ("alternative_vendors", ["material_id", "vendor_id"]),
+    ("safety_stock_review", ["material_id"]),
 ]
 
 SQL_NAME = {"shipment_features": "SHIPMENT_FEATURES_SQL"}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.config import (
     commit_version, current_version, materialize, new_version_path, read_current, source_stamp, workspace_for, write_version)
-from tidewater.operators import bands, decisions, features, flow, history, lookups, risk, scenarios, scorecards, statistics
+from tidewater.operators import bands, decisions, features, flow, history, lookups, risk, scenarios, scorecards, statistics, stock
 from tidewater.operators.alternatives import alternative_vendors as best_alternatives
 from tidewater.operators.changes import (
     apply_changes, apply_newest, current_shipments, initial_state, merge_into_table, newest_changes)
@@ -513,6 +513,10 @@ def process_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.process_flow(load_star(spark, data_dir))
 
 
+def safety_stock_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.safety_stock_review(load_star(spark, data_dir))
+
+
 def alternative_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_alternatives(load_star(spark, data_dir))
 

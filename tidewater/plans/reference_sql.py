@@ -660,3 +660,21 @@ FROM (VALUES ('shipment_features'), ('delay_predictions'), ('recommendations'),
 # The feature table over the shipments as they are after all changes.
 REFRESH_SHIPMENT_FEATURES_SQL = SHIPMENT_FEATURES_SQL.replace(
     "s AS (SELECT DISTINCT * FROM fct_shipment)", f"s AS ({UPSERT_SHIPMENT_CHANGES_SQL})")
+
+SAFETY_STOCK_REVIEW_SQL = f"""
+WITH {_CLEAN},
+d AS (SELECT o.material_id, s.delay_days FROM s JOIN o ON s.po_number = o.po_number WHERE s.delay_days IS NOT NULL),
+m AS (SELECT material_id, coalesce(safety_stock_days, 10) AS current_days FROM dim_material),
+c AS (
+  SELECT m.material_id, m.current_days, count(d.delay_days) AS shipments, count(*) FILTER (WHERE d.delay_days > m.current_days) AS over_stock
+  FROM m LEFT JOIN d ON d.material_id = m.material_id GROUP BY m.material_id, m.current_days
+),
+n AS (
+  SELECT c.material_id, min(days) AS needed_days FROM c, range(0, 2000) r(days)
+  WHERE shipments > 0 AND 20 * (SELECT count(*) FROM d WHERE d.material_id = c.material_id AND d.delay_days > days) <= shipments
+  GROUP BY c.material_id
+)
+SELECT c.material_id, c.shipments, c.current_days, c.over_stock / nullif(c.shipments, 0) AS stop_risk,
+  CAST(n.needed_days AS INT) AS needed_days, CAST(CASE WHEN n.needed_days > c.current_days THEN n.needed_days - c.current_days WHEN n.needed_days IS NOT NULL THEN 0 END AS INT) AS missing_days
+FROM c LEFT JOIN n ON n.material_id = c.material_id
+"""
