@@ -60,6 +60,7 @@ CASES = [
     ("reference_check", ["child_column"]),
     ("alternative_vendors", ["material_id", "vendor_id"]),
     ("safety_stock_review", ["material_id"]),
+    ("point_in_time_features", ["shipment_id"]),
 ]
 
 SQL_NAME = {"shipment_features": "SHIPMENT_FEATURES_SQL"}

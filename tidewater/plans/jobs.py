@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.config import (
     commit_version, current_version, materialize, new_version_path, read_current, source_stamp, workspace_for, write_version)
-from tidewater.operators import bands, decisions, features, flow, history, lookups, risk, scenarios, scorecards, statistics, stock
+from tidewater.operators import bands, decisions, features, flow, history, lookups, point_in_time, risk, scenarios, scorecards, statistics, stock
 from tidewater.operators.alternatives import alternative_vendors as best_alternatives
 from tidewater.operators.changes import (
     apply_changes, apply_newest, current_shipments, initial_state, merge_into_table, newest_changes)
@@ -215,6 +215,10 @@ def _write_features(spark: SparkSession, data_dir: str, made_from: str) -> str:
     return write_version(table, workspace_for(spark, data_dir).table("shipment_features"), made_from, features.BUCKET_COLUMNS)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_in_time.point_in_time_features(load_star(spark, data_dir))
+
+
 def build_shipment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the shipment_features table (base columns kept) and return its features."""
     version = _write_features(spark, data_dir, _feature_sources(spark, data_dir))

@@ -678,3 +678,24 @@ SELECT c.material_id, c.shipments, c.current_days, c.over_stock / nullif(c.shipm
   CAST(n.needed_days AS INT) AS needed_days, CAST(CASE WHEN n.needed_days > c.current_days THEN n.needed_days - c.current_days WHEN n.needed_days IS NOT NULL THEN 0 END AS INT) AS missing_days
 FROM c LEFT JOIN n ON n.material_id = c.material_id
 """
+
+
+def _known(name: str, key: str) -> str:
+    return f"""{name}_known AS (
+  SELECT a.shipment_id, count(*) AS {name}_deliveries, avg(b.delay_days) AS {name}_mean_delay
+  FROM r a JOIN r b ON a.{key} = b.{key} AND b.actual_delivery_date < a.ship_date AND b.shipment_id <> a.shipment_id
+  WHERE b.delay_days IS NOT NULL GROUP BY a.shipment_id
+)"""
+
+
+# Each shipment joined to all known deliveries of its groups: exact, and only fit for small tables.
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH {_CLEAN},
+r AS (SELECT s.*, o.vendor_id FROM s LEFT JOIN o ON s.po_number = o.po_number),
+{_known("route", "route_id")}, {_known("vendor", "vendor_id")}, {_known("carrier", "carrier_id")}
+SELECT r.shipment_id, r.ship_date, r.delay_days,
+  coalesce(route_deliveries, 0) AS route_deliveries, route_mean_delay,
+  coalesce(vendor_deliveries, 0) AS vendor_deliveries, vendor_mean_delay,
+  coalesce(carrier_deliveries, 0) AS carrier_deliveries, carrier_mean_delay
+FROM r LEFT JOIN route_known USING (shipment_id) LEFT JOIN vendor_known USING (shipment_id) LEFT JOIN carrier_known USING (shipment_id)
+"""
