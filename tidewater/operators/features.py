@@ -326,11 +326,11 @@ def in_buckets(features: DataFrame, rows: int) -> DataFrame:
     """The feature rows dealt to buckets by shipment id and sorted by it, to be written in one folder per bucket.
 
     The number of buckets follows the number of rows and is kept beside them.
-    A bucket of a very large table takes several tasks, each with its own range of ids.
+    Rebalancing gives a small bucket one file and parts a large one over several tasks.
     """
     buckets = min(max(rows // ROWS_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
     dealt = features.withColumns({"buckets": F.lit(buckets), "bucket": bucket_of(F.col("shipment_id"), buckets)})
-    return dealt.repartitionByRange("bucket", "shipment_id").sortWithinPartitions("bucket", "shipment_id")
+    return dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket", "shipment_id")
 
 
 def lookup_features(features: DataFrame, shipment_ids: DataFrame) -> DataFrame:
