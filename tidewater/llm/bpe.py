@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import words as W
+from tidewater.llm.quality import free_name
 
 #: The split pattern of the rank tables, as published with them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -268,8 +269,11 @@ def round_trip(text: Column, table: bytes) -> Column:
 
 
 def tokenized(documents: DataFrame, table: bytes, ids: str = "ids") -> DataFrame:
-    """The documents with a column of their token ids; repeated rows are encoded alike."""
-    return documents.select("*", encoded(F.col("text"), table).alias(ids))
+    """The documents with a column of their token ids; repeated rows are encoded alike.
+
+    If the documents have a column of that name, underscores are added to the new one.
+    """
+    return documents.select("*", encoded(F.col("text"), table).alias(free_name(documents, ids)))
 
 
 def document_token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -79,10 +79,11 @@ def duels(languages: list[str]) -> list[tuple[str, str, str]]:
 def fit(labelled: DataFrame, per_language: int = 500) -> tuple[list[str], dict[tuple[str, str, str], np.ndarray]]:
     """Languages of the labelled texts (text, lang), and the weights of every duel.
 
-    Each duel is fitted in a task of its own, on about per_language texts of
-    every language, picked by a hash of the text.
+    Each duel is fitted in a task of its own, on about per_language different
+    texts of every language, picked by a hash of the text; copies count once.
     """
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    different = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
+    sizes = {row["lang"]: max(row["n"], 1) for row in different.collect()}
     languages = sorted(sizes)
     models = duels(languages)
     if not models:
@@ -134,7 +135,8 @@ def identified(documents: DataFrame, labelled: DataFrame, per_language: int = 50
     either are ignored; other columns are not used. One-versus-one linear
     support vector machines choose among the language families and then among
     the languages of the family. score, from 0 to 1, is the product of both
-    confidences. A null text or one without any letter is ``und`` with score 0,
+    confidences; of equally good labels the first by name wins. Copies of a text
+    teach as much as one. A null text or one without any letter is ``und`` with score 0,
     and so is every text if nothing was learnt.
     """
     languages, models = fit(labelled.select("text", "lang").dropna(), per_language)

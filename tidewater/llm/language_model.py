@@ -236,7 +236,7 @@ def scored(documents: DataFrame, training: str) -> DataFrame:
     spread = np.log10(table.sum(axis=0) + SMOOTHING * (member.T @ different + 1))
     spread[-1] = 0.0  # the end token is the only one of its class
     total = counts.agg(F.sum("n"), F.count("*")).first()
-    train_tokens, n_different = (total[0] or 0) + n_texts, total[1] + 1
+    train_tokens, n_different = (total[0] or 0) + n_texts, total[1] + int(n_texts > 0)
     base = float(np.log10(train_tokens + SMOOTHING * (n_different + 1)))
     parts = part_count(documents.sparkSession)
 

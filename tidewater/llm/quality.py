@@ -39,6 +39,8 @@ def per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def repeated_words(words: W.Words, n: int) -> np.ndarray:
     """Per text, the words covered by windows of n words that occur twice or more in it."""
     starts = W.window_starts(words, n)
+    if not len(starts):
+        return np.zeros(len(words.first) - 1, np.int64)
     text = words.text_of()
     keys = W.window_hashes(W.word_hashes(words), starts, n) ^ W.mixed(text[starts].astype(np.uint64) + np.uint64(1))
     order = np.argsort(keys)
@@ -83,7 +85,7 @@ def measured(text: Column) -> Column:
     @F.arrow_udf(", ".join(f"{m} long" for m in MEASURES))
     def measure(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        parts = [measures(part.column(0)) for part in W.slices(batch)]
+        parts = [measures(part.column(0)) for part in W.slices(batch, size=W.SLICE_BYTES // 4)]
         return pa.StructArray.from_arrays([np.concatenate([p[m] for p in parts]) for m in MEASURES], MEASURES)
 
     return measure(text)

@@ -25,6 +25,9 @@ CONTEXT = 40
 #: A part of a candidate is a dictionary word if this many words of the texts equal it.
 LEAST_WORDS = 5
 
+#: A label with fewer different findings than this is taken whole to train the forest.
+LEAST_OF_LABEL = 1000
+
 
 def candidates(documents: DataFrame) -> DataFrame:
     """doc_id, path, place (from 0), candidate, and the text before and after it, of every candidate."""
@@ -85,8 +88,9 @@ def secret_findings(documents: DataFrame, labelled: DataFrame, trees: int = 30,
 
     documents: doc_id, text and source (the path). labelled: findings that were
     reviewed, with candidate, before, after, path and is_secret; about
-    ``sample`` of them, picked by a hash, train the forest, and rows without a
-    label are ignored. It looks at a candidate's length, its changes between
+    ``sample`` different ones, picked by a hash, train the forest, and rows
+    without a label are ignored. Copies count once, and a rare label gives at
+    least LEAST_OF_LABEL findings if it has them. It looks at a candidate's length, its changes between
     kinds of characters, the share that dictionary words cover, its path and
     the words next to it. If all labels agree, so does every probability;
     without labels it is null. Null and empty texts have no candidates; copies
@@ -96,8 +100,12 @@ def secret_findings(documents: DataFrame, labelled: DataFrame, trees: int = 30,
     """
     found = materialize(candidates(documents))
     labelled = labelled.where("is_secret IS NOT NULL AND candidate IS NOT NULL")
-    size = labelled.count()
-    picked = labelled.where(F.pmod(F.xxhash64("candidate", "before"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample / max(size, 1)))
+    mark = F.xxhash64("candidate", "before")
+    sizes = {row["is_secret"]: max(row["n"], 1) for row in labelled.groupBy("is_secret").agg(F.approx_count_distinct(mark).alias("n")).collect()}
+    share = F.lit(0.0)
+    for label, n in sizes.items():
+        share = F.when(F.col("is_secret") == label, max(sample / sum(sizes.values()), LEAST_OF_LABEL / n)).otherwise(share)
+    picked = labelled.where(F.pmod(mark, F.lit(1_000_000)) < 1_000_000 * share)
     picked = materialize(picked.select("candidate", "before", "after", "path", F.col("is_secret").cast("double").alias("label")).distinct())
     labels = [row["label"] for row in picked.select("label").distinct().collect()]
     if len(labels) < 2:
@@ -108,6 +116,7 @@ def secret_findings(documents: DataFrame, labelled: DataFrame, trees: int = 30,
         rows, features = with_features(picked, known)
         vector = VectorAssembler(inputCols=features, outputCol="features")
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1).fit(vector.transform(rows))
+        forest.setPredictionCol("").setRawPredictionCol("")  # only the probability is used
         rows, _ = with_features(found, known)
         scored = forest.transform(vector.transform(rows)).withColumn("probability", vector_to_array("probability")[1])
     return scored.select(

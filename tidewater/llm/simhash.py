@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 from tidewater.config import materialize
 from tidewater.llm import words as W
 from tidewater.llm.components import components
+from tidewater.llm.quality import free_name
 
 SEED = 42
 
@@ -64,7 +65,7 @@ def with_fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in W.slices(batch):
+            for part in W.slices(batch, size=W.SLICE_BYTES // 4):
                 found = fingerprints(part.column("text"), shingle_words).view(np.int64)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found)], ["doc_id", "fingerprint"])
 
@@ -176,5 +177,6 @@ def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """The documents with the smallest doc_id of each group of near duplicates; all columns stay."""
-    first = near_duplicate_groups(documents, shingle_words, max_bits).where("doc_id = component_id").select("doc_id")
-    return documents.join(first.withColumnRenamed("doc_id", "_first"), F.col("doc_id") == F.col("_first"), "left_semi")
+    name = free_name(documents, "first")
+    first = near_duplicate_groups(documents, shingle_words, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias(name))
+    return documents.join(first, F.col("doc_id") == F.col(name), "left_semi")

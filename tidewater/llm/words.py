@@ -80,7 +80,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """base**0 to base**(n - 1) modulo 2**64; kept by the worker, since every slice needs them."""
     kept = _powers.get(str(base))
     if kept is None or len(kept) < n:
-        factors = np.full(max(n, 2 * SLICE_BYTES), base, dtype=np.uint64)
+        factors = np.full(1 << max(18, n.bit_length()), base, dtype=np.uint64)
         factors[0] = 1
         kept = _powers[str(base)] = np.cumprod(factors, dtype=np.uint64)
     return kept[:n]
