@@ -17,24 +17,38 @@ from tidewater.config import checkpoint_dir
 from tidewater.llm import bpe, decontamination, lines, quality, simhash
 
 
+#: Most text that a Python worker gets at once. By default it is 64 MB, which each
+#: worker then keeps, and an executor has several of them.
+BATCH_BYTES = "4m"
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _in_small_batches(spark)
     return quality.well_formed(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _in_small_batches(spark)
     return lines.without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _in_small_batches(spark)
     return simhash.without_near_duplicates(docs, shingle_words=4, max_bits=4)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _in_small_batches(spark)
     return decontamination.without_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their token ids, and whether the ids decode to the text."""
+    _in_small_batches(spark)
     table = bpe.rank_table(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     ids, back, both = (quality.free_name(docs, name) for name in ("ids", "round_trip", "both"))
     same = F.col(f"{both}.decoded") == F.coalesce("text", F.lit("")).cast("binary")
