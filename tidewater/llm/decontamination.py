@@ -65,6 +65,9 @@ class BlockIndex:
         keys = self._keys(prints, LISTED)
         order = np.argsort(keys, axis=None, kind="stable")
         self.keys, self.rows = keys.ravel()[order], (order // keys[0].size).astype(np.int32)
+        held = np.zeros(BLOCKS << 16, bool)
+        held[self.keys] = True
+        self.held = np.packbits(held, bitorder="little")  # a bit per key, as most that are sought aren't there
 
     @staticmethod
     def _keys(prints: np.ndarray, flips: np.ndarray) -> np.ndarray:
@@ -74,11 +77,12 @@ class BlockIndex:
 
     def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of one of the given fingerprints and an indexed one that differ in at most MAX_BITS bits."""
-        sought = self._keys(prints, SOUGHT).reshape(len(prints), -1)
-        low, high = np.searchsorted(self.keys, sought), np.searchsorted(self.keys, sought, side="right")
-        counts = (high - low).ravel()
-        at = np.arange(counts.sum()) + np.repeat(low.ravel() - np.cumsum(counts) + counts, counts)
-        asked = np.repeat(np.arange(len(prints)), counts.reshape(sought.shape).sum(axis=1))
+        sought = self._keys(prints, SOUGHT).ravel()
+        places = np.flatnonzero(self.held[sought >> 3] >> (sought & 7) & 1)
+        low, high = (np.searchsorted(self.keys, sought[places], side=side) for side in ("left", "right"))
+        counts = high - low
+        at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+        asked = np.repeat(places // (BLOCKS * len(SOUGHT)), counts)
         asked, row = np.divmod(np.unique(asked * len(self.prints) + self.rows[at]), len(self.prints))
         close = np.bitwise_count(prints[asked] ^ self.prints[row]).sum(axis=1) <= MAX_BITS
         return asked[close], row[close]
