@@ -56,3 +56,31 @@ def test_trees_do_not_depend_on_layout(rows):
 def test_rows_without_an_input_are_refused(rows):
     with pytest.raises(Exception, match="without a value"):
         grown(rows.withColumn("b", F.when(F.col("a") > 2, F.col("b"))), [training.regressor(1)], 1)
+
+
+def test_rows_find_the_leaves_of_large_trees():
+    """Leaves found by masks, 64 at a time, equal those of a walk from the root."""
+    rng = np.random.default_rng(5)
+    tree = boosting.Tree.root(1.0, 0.0, 3)
+    for _ in range(8):
+        leaves = np.flatnonzero((tree.left == np.arange(len(tree.left))) & ((tree.last - tree.first).max(axis=1) > 0))
+        split = (tree.last - tree.first)[leaves].argmax(axis=1)
+        cut = (tree.first[leaves, split] + tree.last[leaves, split]) // 2
+        tree.add_children(leaves, split, cut, np.ones(len(leaves)), np.ones((len(leaves), 2)), rng.normal(size=(len(leaves), 2)))
+    assert (tree.left == np.arange(len(tree.left))).sum() == 256
+    bins = rng.integers(0, boosting.INTERVALS, (500, 3)).astype(np.uint8)
+    expected = []
+    for row in bins:
+        node = 0
+        while tree.left[node] != node:
+            node = tree.left[node] + int(row[tree.split[node]] > tree.cut[node])
+        expected.append(tree.total[node])
+    ensemble = boosting.Ensemble(training.regressor(), [np.arange(31) + 0.5] * 3, [tree])
+    assert np.array_equal(boosting.outputs(boosting.paired(bins), ensemble.values()), expected)
+
+
+def test_fits_start_no_more_tasks_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert training.fit_partitions(cores * 100_000) == cores
+    assert training.fit_partitions(10_000) == 1
+    assert training.fit_partitions(cores * 2_500_000) == 3 * cores
