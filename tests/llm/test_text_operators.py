@@ -115,6 +115,14 @@ def test_short_similar_lines_meet_in_a_class(spark):
     assert all(first[i + 1] == i + 1 for i in range(0, len(texts), 2) if i not in set(similar))
 
 
+def test_bands_are_dealt_over_more_groups_than_partitions(spark):
+    """A task holds a whole group, so there are several per shuffle partition."""
+    texts = [" ".join(prose(i // 2, 30)) + "!" * (i % 2) for i in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shared = lines._banded(lines.document_lines(documents)).selectExpr("bucket >> 32 AS part").distinct().count()
+    assert shared > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_quality_rules(spark, texts):
     clean = {100 + i: " ".join(prose(50 + i, 80)) for i in range(120)}
     junk = {500: " ".join(w + "$$$" for w in prose(7, 80))}
