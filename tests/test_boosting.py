@@ -3,6 +3,7 @@
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
@@ -84,3 +85,17 @@ def test_fits_start_no_more_tasks_than_cores(spark):
     assert training.fit_partitions(cores * 100_000) == cores
     assert training.fit_partitions(10_000) == 1
     assert training.fit_partitions(cores * 2_500_000) == 3 * cores
+
+
+def test_cells_are_summed_in_large_blocks(spark, rows):
+    batches = [pa.RecordBatch.from_pydict({"a": [i, i + 1]}) for i in range(0, 10, 2)]
+    found = [table.column("a").to_pylist() for table in boosting.gathered(iter(batches), 4)]
+    assert found == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+    assert list(boosting.gathered(iter([]), 4)) == []
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        booster = boosting.Booster(rows, INPUTS, boosting.input_cuts(rows, "shipment_id", INPUTS), [training.regressor(1)], lambda cells: 1)
+        assert booster.state.count() == 1
+        booster.close()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
