@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import regex
 import tiktoken
+from pyspark.sql import functions as F
 
 from tidewater.llm import bpe, decontamination, language_id, language_model, lines, quality, secrets, simhash, substrings, token_counts
 
@@ -132,6 +133,17 @@ def test_quality_rules(spark, texts):
     assert quality.well_formed(table(spark, clean)).columns == table(spark, clean).columns
 
 
+def test_text_steps_need_one_python_worker_per_task(spark, monkeypatch, capsys):
+    """Each further Python step of a task has a worker of its own, with its own memory."""
+    measured = table(spark, {1: "a b"}).select(quality.measured(F.col("text")).alias("m")).where("m.n_words > 1").select("m.*")
+    monkeypatch.setattr(lines, "joined_forests", lambda links: links)
+    links = lines.similar_lines(lines.document_lines(table(spark, {1: "one line\none line!"})))
+    capsys.readouterr()
+    for rows, step in ((measured, "ArrowEvalPython"), (links, "InArrow")):
+        rows.explain()
+        assert capsys.readouterr().out.count(step) == 1
+
+
 def test_benchmark_items_are_found(spark):
     item, other = prose(20, 40), prose(21, 25)
     edited = [*item[:20], "new", *item[21:]]
