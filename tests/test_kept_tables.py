@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.fixtures import D, T, order, shipment, write_star
+from tidewater import config
 from tidewater.config import append_by_name, current_version, read_by_name, read_current, source_stamp, write_version
 from tidewater.operators import features, history, scenarios
 from tidewater.operators.action_log import LOG_COLUMNS, LOG_SCHEMA
@@ -202,3 +203,19 @@ def test_each_whatif_run_is_logged(spark, scratch):
     assert sorted(r.scenario_name for r in log) == ["carrier_switch"] * 2 + ["invalid"] * 2 + ["teleport"] * 2
     assert {r.input_parameters for r in log} == {"{}", rows[1][2], rows[2][2]} and all(r.executed_at for r in log)
     assert all("otd_pct" in json.loads(r.simulation_results) for r in log if r.scenario_name == "carrier_switch")
+
+
+@pytest.mark.parametrize("job", ["shipment_history"])
+def test_partitions_follow_the_rows(spark, sf001, monkeypatch, job):
+    """With a fixed number of partitions, a task's memory would grow with the tables."""
+    before, during = spark.conf.get("spark.sql.shuffle.partitions"), []
+
+    def write(*given):
+        during.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return write_version(*given)
+
+    monkeypatch.setattr(config, "ROWS_PER_PARTITION", 1000)
+    monkeypatch.setattr(jobs, "write_version", write)
+    getattr(jobs, job)(spark, sf001)
+    assert during[0] >= load_star(spark, sf001).raw("fct_shipment").count() / 1000 > int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
