@@ -205,7 +205,7 @@ def test_each_whatif_run_is_logged(spark, scratch):
     assert all("otd_pct" in json.loads(r.simulation_results) for r in log if r.scenario_name == "carrier_switch")
 
 
-@pytest.mark.parametrize("job", ["shipment_history"])
+@pytest.mark.parametrize("job", ["shipment_history", "reference_check"])
 def test_partitions_follow_the_rows(spark, sf001, monkeypatch, job):
     """With a fixed number of partitions, a task's memory would grow with the tables."""
     before, during = spark.conf.get("spark.sql.shuffle.partitions"), []
